@@ -13,9 +13,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, quality, reports
+from strata.plans import gold, pipeline, quality, reports
 from strata.plans.warehouse import Warehouse
+from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import TableStore
+from strata.sources.tables import read_raw_tables, read_table
 
 AsOf = _dt.datetime | str | None
 
@@ -248,3 +250,53 @@ def shipping_delay_by_month(spark: SparkSession, source_dir: str, as_of: AsOf =
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return reports.customer_cohort_retention(Warehouse(spark, source_dir, as_of).fact_sales)
+
+
+# Raw extract files -------------------------------------------------------------
+
+def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "extract_lines")
+
+
+def load_bronze(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Parse every extract file into the typed raw tables; report loaded and rejected lines."""
+    return pipeline.load_bronze(spark, _extract_lines(spark, source_dir))
+
+
+def parse_sales_extract(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Typed order lines of every sales extract file within the bad-line limit."""
+    return ExtractBatch(_extract_lines(spark, source_dir)).typed_rows("sales_details", with_position=True)
+
+
+def reject_extract_lines(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write and return the quarantine list of unparseable extract lines."""
+    rejected = ExtractBatch(_extract_lines(spark, source_dir)).rejected_lines()
+    return TableStore(spark).replace("bronze", pipeline.QUARANTINE_TABLE, rejected)
+
+
+def extract_file_audit(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per extract file: kind, date, data lines, bad lines and whether it was accepted."""
+    return ExtractBatch(_extract_lines(spark, source_dir)).audit
+
+
+# Loads -------------------------------------------------------------------------
+
+def load_silver(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Rebuild the six cleaned tables from the raw tables in ``source_dir``."""
+    return pipeline.load_silver(spark, read_raw_tables(spark, source_dir), as_of)
+
+
+def build_gold(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store and publish the star schema built from the raw tables in ``source_dir``."""
+    return pipeline.build_gold(spark, Warehouse(spark, source_dir, as_of))
+
+
+def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Offending-row count of every data-quality check."""
+    return pipeline.quality_report(Warehouse(spark, source_dir, as_of))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Full refresh: extract files to raw tables, then cleaning, star schema and checks."""
+    return pipeline.refresh_warehouse(spark, _extract_lines(spark, source_dir),
+                                      read_raw_tables(spark, source_dir), as_of)

@@ -27,6 +27,14 @@ class Warehouse:
         self.as_of = resolve_as_of(spark, as_of)
         self._raw = raw
 
+    def adopt(self, frames: dict[str, DataFrame]) -> None:
+        """Use already built (for instance stored) frames for the named layers,
+        e.g. ``{"silver_sales": df, "dim_products": df2}``."""
+        for name, df in frames.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(f"unknown warehouse layer {name}")
+            self.__dict__[name] = df
+
     # Raw layer
     @cached_property
     def raw(self) -> dict[str, DataFrame]:

@@ -15,7 +15,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import warehouse_root
 
@@ -52,15 +53,41 @@ class TableStore:
     def exists(self, layer: str, table: str) -> bool:
         return bool(self._versions(layer, table))
 
-    def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of the table and return the stored table."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").format("parquet")
+    @staticmethod
+    def _new_version() -> str:
+        return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` to ``path``; return the number of rows written, counted during the write."""
+        observation = Observation()
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path(layer, table)}/{version}")
+        writer.save(path)
+        return int(observation.get["rows"])
+
+    def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the new version of the table and return the stored table."""
+        self._write(df, f"{self.path(layer, table)}/{self._new_version()}", partition_by)
         return self.read(layer, table)
 
+    def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables together: all are written to staging folders
+        first and published only when every write succeeded, so a failure
+        replaces none of them.  Returns the rows written per table."""
+        staged, counts = [], {}
+        for table, df in tables.items():
+            version = self._new_version()
+            staging = f"{self.path(layer, table)}/_staging-{version}"
+            counts[table] = self._write(df, staging)
+            staged.append((staging, f"{self.path(layer, table)}/{version}"))
+        for staging, final in staged:
+            fs, src = _fs(self.spark, staging)
+            _, dst = _fs(self.spark, final)
+            if not fs.rename(src, dst):
+                raise OSError(f"could not publish {staging}")
+        return counts
+
     def read(self, layer: str, table: str) -> DataFrame:
         versions = self._versions(layer, table)
         if not versions:
