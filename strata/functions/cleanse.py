@@ -89,8 +89,13 @@ def int_to_date(c: Column | str, smallest: int = SMALLEST_YYYYMMDD, strict: bool
     load does; otherwise it gives NULL.
     """
     c = _col(c)
-    text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    year, month, day = F.floor(c / 10000), F.floor(c / 100) % 100, c % 100
+    if strict:
+        # make_date fails on an impossible month or day; more than eight digits is no yyyymmdd.
+        parsed = F.when(c > 99991231, F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), c.cast("string"))))
+        parsed = parsed.otherwise(F.make_date(year, month, day))
+    else:
+        parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
     return F.when(c >= smallest, parsed)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,18 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
     full_order = ([_as_sort(c) for c in order]
                   + [F.col(c).asc_nulls_first() for c in columns]
                   + [F.col(_RID)])
-    numbered = (df.withColumn(_RID, F.monotonically_increasing_id())
-                .repartitionByRange(n, *full_order)
-                .sortWithinPartitions(*full_order)
-                .withColumn(_POS, F.monotonically_increasing_id())
-                .drop(_RID)
-                .checkpoint(eager=True))
+    # The input is read twice (range-bound sampling, then the shuffle) and the
+    # sorted result twice (checkpoint count, then checkpoint write): keep both
+    # in memory/disk for the duration instead of recomputing them.
+    tagged = df.withColumn(_RID, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (tagged.repartitionByRange(n, *full_order)
+               .sortWithinPartitions(*full_order)
+               .withColumn(_POS, F.monotonically_increasing_id())
+               .drop(_RID)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    numbered = ordered.checkpoint(eager=True)
+    ordered.unpersist()
+    tagged.unpersist()
     part = F.shiftright(F.col(_POS), _PART_BITS)
     sizes = numbered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n"))
     # One row per partition: a global window over it is cheap and bounded.

@@ -252,6 +252,19 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str, as_of: AsOf
     return reports.customer_cohort_retention(Warehouse(spark, source_dir, as_of).fact_sales)
 
 
+def approx_customers_per_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.approx_customers_per_month(Warehouse(spark, source_dir, as_of).fact_sales)
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    w = Warehouse(spark, source_dir, as_of)
+    return reports.approx_sales_quantiles_by_category(w.fact_sales, w.dim_products)
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.heavy_hitter_products(Warehouse(spark, source_dir, as_of).silver_sales)
+
+
 # Raw extract files -------------------------------------------------------------
 
 def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,11 +41,11 @@ def load_bronze(spark: SparkSession, extract_lines: DataFrame, store: TableStore
     Returns per raw table: ``files, row_count, rejected, failed_files``.
     """
     store = store or TableStore(spark)
-    batch = ExtractBatch(extract_lines)
-    tables = {table: batch.typed_rows(kind) for kind, table in EXTRACT_KINDS.items()}
-    tables[QUARANTINE_TABLE] = batch.rejected_lines()
-    store.replace_all("bronze", tables)
-    return batch.load_report()
+    with ExtractBatch(extract_lines, persist=True) as batch:
+        tables = {table: batch.typed_rows(kind) for kind, table in EXTRACT_KINDS.items()}
+        tables[QUARANTINE_TABLE] = batch.rejected_lines()
+        store.replace_all("bronze", tables)
+        return batch.load_report()
 
 
 def load_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of: _dt.datetime | str | None = None,

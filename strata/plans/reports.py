@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import fold
 from strata.operators.joins import bounded_broadcast
+from strata.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 
 
 def _month(c: str):
@@ -217,3 +218,22 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("active_customers")))
     return (counts.join(bounded_broadcast(sizes), counts["cohort_month"] == sizes["c_month"], "left")
             .select("cohort_month", "months_since", "active_customers", "cohort_size"))
+
+
+def approx_customers_per_month(fact: DataFrame) -> DataFrame:
+    """Per order month: exact line count and estimated distinct buying customers."""
+    months = fact.where(F.col("order_date").isNotNull()).select(_month("order_date").alias("month"), "customer_key")
+    return approx_distinct(months, ["month"], "customer_key", "customers")
+
+
+def approx_sales_quantiles_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: line count and approximate median and 90th percentile of line sales."""
+    prod = bounded_broadcast(products.select(F.col("product_key").alias("p_key"), "category"))
+    joined = fact.join(prod, fact["product_key"] == prod["p_key"], "left")
+    return approx_quantiles(joined, ["category"], "sales_amount", {"p50": 0.5, "p90": 0.9})
+
+
+def heavy_hitter_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Product keys (case and trailing spaces ignored) on at least ``min_share`` of all lines."""
+    out = frequent_values(sales, fold("sls_prd_key"), "sls_prd_key", min_share)
+    return out.select(F.col("sls_prd_key").alias("product_key"), "lines", "share")

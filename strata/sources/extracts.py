@@ -19,6 +19,7 @@ checkpointed and, when its size allows, broadcast back to the lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,14 +120,31 @@ class ExtractBatch:
     typed tables, the quarantine and the load report.
     """
 
-    def __init__(self, lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES):
+    def __init__(self, lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES, persist: bool = False):
+        """With ``persist`` the lines are kept in memory/disk while the batch is
+        parsed several times (per kind, for the audit and the quarantine);
+        call :meth:`close` when done."""
         ensure_checkpoint_dir(lines.sparkSession)
         self.lines = with_file_info(lines.select("file_name", "line_no", "line"))
+        if persist:
+            self.lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
         self.max_bad_lines = max_bad_lines
         self.audit = file_audit(self.lines, max_bad_lines).checkpoint(eager=True)
+        self._accepted = None
+
+    def close(self) -> None:
+        self.lines.unpersist()
+
+    def __enter__(self) -> "ExtractBatch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
 
     def _accepted_files(self) -> DataFrame:
-        return bounded_broadcast(self.audit.where("accepted").select(F.col("file_name").alias("ok_file")))
+        if self._accepted is None:
+            self._accepted = bounded_broadcast(self.audit.where("accepted").select(F.col("file_name").alias("ok_file")))
+        return self._accepted
 
     def typed_rows(self, kind: str, with_position: bool = False) -> DataFrame:
         """Good lines of accepted files of one kind, typed like the raw table."""

@@ -13,9 +13,28 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Below this many bytes per scan task, an under-split input is spread over more tasks.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a scan over more tasks when its files split into fewer scan
+    partitions than the cluster has cores (a large file written as one row
+    group is read by a single task).  Inputs that already split well, as any
+    large table does, are returned unchanged."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    target = min(cores, max(1, size // SPREAD_BYTES_PER_TASK))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One table ``<source_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    return spread(spark.read.parquet(path), path)
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
