@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` file states what one query returns, written independently
 of the Spark code, over the raw tables registered as views under their own
-names.  ``layers.sql`` defines the cleaned layer and the star schema as common
-table expressions that every query may use.  Tests run both and compare.
+names.  ``layers.sql`` defines the cleaned layer and the star schema, and
+``extract_layers.sql`` the parsed extract files, as common table expressions
+that every query may use.  Tests run both and compare.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+LAYER_FILES = ("layers", "extract_layers")
+
+
 def layer_ctes() -> str:
-    return (_HERE / "layers.sql").read_text()
+    return ",\n".join((_HERE / f"{name}.sql").read_text().strip() for name in LAYER_FILES)
 
 
 def reference_sql() -> dict[str, str]:
@@ -22,7 +26,7 @@ def reference_sql() -> dict[str, str]:
     ctes = layer_ctes()
     out = {}
     for path in sorted(_HERE.glob("*.sql")):
-        if path.stem == "layers":
+        if path.stem in LAYER_FILES:
             continue
         body = path.read_text().strip()
         if body[:4].upper() == "WITH":
