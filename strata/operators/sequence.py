@@ -9,8 +9,9 @@ numbering with a range-partitioned sort instead:
    value (or thousands of identical rows) is spread over many partitions;
 2. each row gets its position inside its partition, and the sorted result is
    checkpointed so both passes below see exactly the same partitions;
-3. per-partition row counts (one row per partition, a size bounded by the
-   partition count) are turned into running offsets and broadcast back.
+3. per-partition row counts (one number per partition, bounded by the
+   partition count) are turned into running offsets, which each row adds to its
+   position: a projection, with no further shuffle or join.
 
 :func:`next_in_order` builds ``LEAD`` on top of it: the following row of a group
 is the row numbered one higher, found with an equi-join on a unique key, which
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir, shuffle_partitions
@@ -30,7 +31,6 @@ from strata.session import ensure_checkpoint_dir, shuffle_partitions
 _POS = "__strata_pos"
 _RID = "__strata_rid"
 _PART = "__strata_part"
-_OFFSET = "__strata_offset"
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -67,15 +67,16 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
     ordered.unpersist()
     tagged.unpersist()
     part = F.shiftright(F.col(_POS), _PART_BITS)
-    sizes = numbered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n"))
-    # One row per partition: a global window over it is cheap and bounded.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFFSET))
-    local = F.col(_POS) - F.shiftleft(F.col(_PART), _PART_BITS)
-    return (numbered.withColumn(_PART, part)
-            .join(F.broadcast(offsets), _PART)
-            .withColumn(name, (F.col(_OFFSET) + local + 1).cast("bigint"))
-            .select(*columns, name))
+    # Row counts per partition: at most ``n`` numbers, so they are brought to the
+    # driver once and turned into running offsets held in a literal array.
+    sizes = dict(numbered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p in range(n):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    local = F.col(_POS) - F.shiftleft(part, _PART_BITS)
+    return numbered.select(*columns, (offset + local + 1).cast("bigint").alias(name))
 
 
 def next_in_order(df: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str],
