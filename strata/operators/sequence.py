@@ -99,3 +99,29 @@ def next_in_order(df: DataFrame, group: Sequence[Column | str], order: Sequence[
     cond += [seq[g].eqNullSafe(following[g + "_n"]) for g in gnames]
     return (seq.join(following, cond, "left")
             .select(*df.columns, name))
+
+
+
+def rank_in_group(df: DataFrame, group: Sequence[str], value: str, name: str,
+                  descending: bool = True) -> DataFrame:
+    """Add ``name`` = ``RANK()`` of ``value`` within ``group`` (NULL values last;
+    ties share a rank and the next rank skips).
+
+    Rows are numbered once in the global order (group, then value); a row's rank
+    is the number of the first row with its group and value minus the number of
+    the first row of its group, plus one.  Both "first rows" are grouped minimums,
+    which combine map-side, so a group holding most rows is never sorted in one
+    task.
+    """
+    v = F.col(value)
+    by_value = v.desc_nulls_last() if descending else v.asc_nulls_last()
+    seq = dense_sequence(df, [F.col(g).asc_nulls_first() for g in group] + [by_value], "__strata_seq")
+    keys = list(group) + [value]
+    first_of_value = (seq.groupBy(*keys).agg(F.min("__strata_seq").alias("__strata_first_value"))
+                      .select(*[F.col(c).alias(f"__v_{c}") for c in keys], "__strata_first_value"))
+    first_of_group = (seq.groupBy(*group).agg(F.min("__strata_seq").alias("__strata_first_group"))
+                      .select(*[F.col(c).alias(f"__g_{c}") for c in group], "__strata_first_group"))
+    joined = seq.join(first_of_value, [F.col(c).eqNullSafe(F.col(f"__v_{c}")) for c in keys])
+    joined = joined.join(first_of_group, [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in group])
+    rank = (F.col("__strata_first_value") - F.col("__strata_first_group") + 1).cast("int")
+    return joined.select(*df.columns, rank.alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import fold
 from strata.operators.joins import bounded_broadcast
+from strata.operators.sequence import rank_in_group
 from strata.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 
 
@@ -104,13 +105,10 @@ def report_product_performance(fact: DataFrame, products: DataFrame) -> DataFram
                .agg(F.sum("quantity").cast("bigint").alias("units"),
                     F.sum("sales_amount").alias("sales")))
     dim = bounded_broadcast(products.select(F.col("product_key").alias("dim_key"), "product_number", "category", "cost"))
-    rows = per_key.join(dim, per_key["product_key"] == dim["dim_key"], "inner")
-    # One row per product here; the window sorts the products of one category.
-    by_sales = Window.partitionBy("category").orderBy(F.col("sales").desc_nulls_last())
-    return rows.select(
+    rows = per_key.join(dim, per_key["product_key"] == dim["dim_key"], "inner").select(
         "product_key", "product_number", "category", "units", "sales",
-        (F.col("sales") - F.col("units") * F.col("cost")).cast("decimal(38,2)").alias("margin"),
-        F.rank().over(by_sales).alias("category_rank"))
+        (F.col("sales") - F.col("units") * F.col("cost")).cast("decimal(38,2)").alias("margin"))
+    return rank_in_group(rows, ["category"], "sales", "category_rank")
 
 
 def monthly_sales(fact: DataFrame) -> DataFrame:

@@ -78,3 +78,15 @@ def test_frequent_values(spark):
     got = {r["p"]: (r["lines"], round(r["share"], 4)) for r in
            frequent_values(df, F.upper(F.rtrim("p")), "p", 0.01).collect()}
     assert got == {"HOT": (310, 0.31), None: (20, 0.02)}
+
+
+def test_rank_in_group_matches_rank(spark):
+    from strata.operators.sequence import rank_in_group
+    rng = random.Random(3)
+    rows = [(("A" if i % 3 else None) if i % 5 else "B", rng.choice([None, 1, 2, 2, 3, 5]), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v long, id long")
+    got = {r["id"]: r["rk"] for r in rank_in_group(df, ["g"], "v", "rk").collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v", "id"])
+    pdf["gg"] = pdf["g"].fillna("~")
+    pdf["rk"] = pdf.groupby("gg")["v"].rank(method="min", ascending=False, na_option="bottom").astype(int)
+    assert got == dict(zip(pdf["id"], pdf["rk"]))
