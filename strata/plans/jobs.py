@@ -252,6 +252,18 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str, as_of: AsOf
     return reports.customer_cohort_retention(Warehouse(spark, source_dir, as_of).fact_sales)
 
 
+def report_category_margin_by_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Monthly sales, cost at current product cost and margin per category."""
+    w = Warehouse(spark, source_dir, as_of)
+    return reports.report_category_margin_by_month(w.fact_sales, w.dim_products)
+
+
+def report_customer_segments(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customers, buyers, orders and sales per country, gender and age band."""
+    w = Warehouse(spark, source_dir, as_of)
+    return reports.report_customer_segments(w.fact_sales, w.dim_customers, w.as_of)
+
+
 def approx_customers_per_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return reports.approx_customers_per_month(Warehouse(spark, source_dir, as_of).fact_sales)
 

@@ -235,3 +235,54 @@ def heavy_hitter_products(sales: DataFrame, min_share: float = 0.01) -> DataFram
     """Product keys (case and trailing spaces ignored) on at least ``min_share`` of all lines."""
     out = frequent_values(sales, fold("sls_prd_key"), "sls_prd_key", min_share)
     return out.select(F.col("sls_prd_key").alias("product_key"), "lines", "share")
+
+
+def report_category_margin_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order month and product category: lines, units, sales, cost at current
+    product cost, and margin (sales minus cost).  Lines without an order date are
+    left out; lines without a product fall in the NULL category with no cost."""
+    prod = bounded_broadcast(products.select(F.col("product_key").alias("p_key"), "category", "cost"))
+    joined = (fact.where(F.col("order_date").isNotNull())
+              .join(prod, fact["product_key"] == prod["p_key"], "left"))
+    line_cost = (F.col("quantity") * F.col("cost")).cast("decimal(38,2)")
+    out = (joined.groupBy(_month("order_date").alias("month"), "category")
+           .agg(F.count(F.lit(1)).alias("lines"),
+                F.sum("quantity").cast("bigint").alias("units"),
+                F.sum("sales_amount").alias("sales"),
+                F.sum(line_cost).cast("decimal(38,2)").alias("cost")))
+    return out.select("month", "category", "lines", "units", "sales", "cost",
+                      (F.col("sales") - F.col("cost")).cast("decimal(38,2)").alias("margin"))
+
+
+AGE_BANDS = [(25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64")]
+
+
+def age_band(birthday: str, as_of) -> "F.Column":
+    """Age in completed years at ``as_of``, in bands of ten years; NULL birthday gives ``Unknown``."""
+    b, today = F.col(birthday), as_of.date()
+    before_birthday = (F.month(b) > today.month) | ((F.month(b) == today.month) & (F.dayofmonth(b) > today.day))
+    age = F.lit(today.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)
+    out = F.when(F.col(birthday).isNull(), F.lit("Unknown"))
+    for upper, label in AGE_BANDS:
+        out = out.when(age < upper, F.lit(label))
+    return out.otherwise(F.lit("65 and over"))
+
+
+def report_customer_segments(fact: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Per customer segment (country, gender, age band at ``as_of``): dimension rows,
+    customers who bought, distinct orders and sales."""
+    segments = customers.select("customer_key", "country", "gender",
+                                age_band("birthday", as_of).alias("age_band"))
+    seg = bounded_broadcast(segments.withColumnRenamed("customer_key", "c_key"))
+    bought = (fact.join(seg, fact["customer_key"] == seg["c_key"], "inner")
+              .groupBy("country", "gender", "age_band")
+              .agg(F.count_distinct("customer_key").alias("buyers"),
+                   F.count_distinct("order_number").alias("orders"),
+                   F.sum("sales_amount").alias("sales")))
+    sizes = segments.groupBy("country", "gender", "age_band").agg(F.count(F.lit(1)).alias("customers"))
+    keys = ["country", "gender", "age_band"]
+    b = bought.select(*[F.col(k).alias(f"b_{k}") for k in keys], "buyers", "orders", "sales")
+    joined = sizes.join(b, [sizes[k].eqNullSafe(b[f"b_{k}"]) for k in keys], "left")
+    return joined.select(*keys, "customers",
+                         F.coalesce("buyers", F.lit(0)).alias("buyers"),
+                         F.coalesce("orders", F.lit(0)).alias("orders"), "sales")

@@ -23,12 +23,14 @@ def layer_ctes() -> str:
 
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
-    ctes = layer_ctes()
     out = {}
     for path in sorted(_HERE.glob("*.sql")):
         if path.stem in LAYER_FILES:
             continue
-        body = path.read_text().strip()
+        lines = path.read_text().strip().splitlines()
+        comments = [line for line in lines if line.startswith("--")]
+        body = "\n".join(line for line in lines if not line.startswith("--"))
+        ctes = "\n".join(comments + [layer_ctes()]) if comments else layer_ctes()
         if body[:4].upper() == "WITH":
             out[path.stem] = f"WITH {ctes},\n{body[4:].lstrip()}"
         else:
