@@ -63,39 +63,46 @@ def _convert(value: Column, data_type: T.DataType, table: str, column: str) -> t
     return typed, typed.isNotNull()
 
 
-def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
-    """Data lines of one extract kind with their typed fields and a ``bad`` flag.
+def _fields() -> Column:
+    return F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
 
-    ``lines`` must carry ``kind`` (see :func:`with_file_info`).  Output columns:
-    ``file_name, line_no, line, bad`` and the raw table's columns.
-    """
+
+def _parse_fields(fields: Column, kind: str) -> tuple[list[Column], Column]:
+    """Typed field columns of one kind and the line's ``bad`` flag."""
     table = EXTRACT_KINDS[kind]
     schema = RAW[table]
-    data = lines.where((F.col("kind") == kind) & (F.col("line_no") > 1))
-    fields = F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
-    typed, ok = [], []
+    typed = []
+    bad = F.size(fields) != len(schema.fields)
     for i, field in enumerate(schema.fields):
         value = F.nullif(F.get(fields, i), F.lit(""))
         converted, converts = _convert(value, field.dataType, table, field.name)
         typed.append(converted.alias(field.name))
-        ok.append(value.isNull() | converts)
-    bad = F.size(fields) != len(schema.fields)
-    for flag in ok:
-        bad = bad | ~F.coalesce(flag, F.lit(False))
+        bad = bad | ~F.coalesce(value.isNull() | converts, F.lit(False))
+    return typed, bad
+
+
+def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """Data lines of one extract kind with their typed fields and a ``bad`` flag.
+
+    ``lines`` must carry ``kind`` (see :func:`with_file_info`).  Output columns:
+    ``file_name, line_no, line, bad`` and the raw table's columns.
+    """
+    data = lines.where((F.col("kind") == kind) & (F.col("line_no") > 1))
+    typed, bad = _parse_fields(_fields(), kind)
     return data.select("file_name", "line_no", "line", bad.alias("bad"), *typed)
 
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line, kind, bad`` for every data line; lines of an
-    unknown kind are all bad."""
-    parts = [parse_kind(lines, k).select("file_name", "line_no", "line", F.lit(k).alias("kind"), "bad")
-             for k in EXTRACT_KINDS]
-    unknown = (lines.where(~F.col("kind").isin(*EXTRACT_KINDS) & (F.col("line_no") > 1))
-               .select("file_name", "line_no", "line", "kind", F.lit(True).alias("bad")))
-    out = unknown
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    """``file_name, line_no, line, kind, bad`` for every data line, in one pass:
+    the ``bad`` test is chosen by the file's kind; lines of an unknown kind are bad."""
+    fields = _fields()
+    bad = None
+    for kind in EXTRACT_KINDS:
+        _, kind_bad = _parse_fields(fields, kind)
+        bad = (F.when(F.col("kind") == kind, kind_bad) if bad is None
+               else bad.when(F.col("kind") == kind, kind_bad))
+    return (lines.where(F.col("line_no") > 1)
+            .select("file_name", "line_no", "line", "kind", bad.otherwise(F.lit(True)).alias("bad")))
 
 
 def file_audit(lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:

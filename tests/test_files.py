@@ -36,6 +36,7 @@ def test_round_trip(spark):
 
 def test_line_numbers_survive_small_splits(spark):
     root = tempfile.mkdtemp(prefix="strata-files-")
+    # Made-up customer lines, enough to fill many small file splits.
     rows = [("crm/cust_info_20240101_00_000.csv", i, f"{i},CX{i:011d},made,up,M,F,2020-01-01") for i in range(1, 5001)]
     write_files(rows, root)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
