@@ -63,8 +63,13 @@ def _convert(value: Column, data_type: T.DataType, table: str, column: str) -> t
     return typed, typed.isNotNull()
 
 
-def _fields() -> Column:
-    return F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1)
+_FIELDS = "__fields"
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the line's comma-separated fields (one final carriage return dropped) as
+    one array column, so every field expression reads it instead of re-splitting."""
+    return lines.withColumn(_FIELDS, F.split(F.regexp_replace(F.col("line"), "\r$", ""), ",", -1))
 
 
 def _parse_fields(fields: Column, kind: str) -> tuple[list[Column], Column]:
@@ -87,22 +92,23 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     ``lines`` must carry ``kind`` (see :func:`with_file_info`).  Output columns:
     ``file_name, line_no, line, bad`` and the raw table's columns.
     """
-    data = lines.where((F.col("kind") == kind) & (F.col("line_no") > 1))
-    typed, bad = _parse_fields(_fields(), kind)
+    data = _with_fields(lines.where((F.col("kind") == kind) & (F.col("line_no") > 1)))
+    typed, bad = _parse_fields(F.col(_FIELDS), kind)
     return data.select("file_name", "line_no", "line", bad.alias("bad"), *typed)
 
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line, kind, bad`` for every data line, in one pass:
-    the ``bad`` test is chosen by the file's kind; lines of an unknown kind are bad."""
-    fields = _fields()
-    bad = None
-    for kind in EXTRACT_KINDS:
-        _, kind_bad = _parse_fields(fields, kind)
-        bad = (F.when(F.col("kind") == kind, kind_bad) if bad is None
-               else bad.when(F.col("kind") == kind, kind_bad))
-    return (lines.where(F.col("line_no") > 1)
-            .select("file_name", "line_no", "line", "kind", bad.otherwise(F.lit(True)).alias("bad")))
+    """``file_name, line_no, line, kind, bad`` for every data line; lines of an
+    unknown kind are all bad.  One small parsing branch per kind keeps each
+    branch's generated code compact (a single expression over all kinds is too
+    large to compile)."""
+    parts = [parse_kind(lines, k).select("file_name", "line_no", "line", F.lit(k).alias("kind"), "bad")
+             for k in EXTRACT_KINDS]
+    out = (lines.where(~F.col("kind").isin(*EXTRACT_KINDS) & (F.col("line_no") > 1))
+           .select("file_name", "line_no", "line", "kind", F.lit(True).alias("bad")))
+    for p in parts:
+        out = out.unionByName(p)
+    return out
 
 
 def file_audit(lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
