@@ -34,3 +34,23 @@ def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
     if broadcast_right:
         r = F.broadcast(r)
     return left.withColumn(lk, left_key).join(r, F.col(lk) == F.col(rk), "left").drop(lk, rk)
+
+
+def left_join_hot_right(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
+    """Left outer join that stays balanced when one key holds a large share of ``right``.
+
+    Adaptive execution can split an oversized partition of either side of an
+    inner join, but only the left side of a left outer join.  So the matches are
+    an inner join, and the left rows without a match are found against the
+    distinct right keys (one row per key, combined map-side) and padded with
+    NULLs.  The result equals ``left`` LEFT JOIN ``right``: every matching pair,
+    plus each unmatched left row once.
+    """
+    lk, rk = "__strata_lk", "__strata_rk"
+    l = left.withColumn(lk, left_key)
+    r = right.withColumn(rk, right_key)
+    matched = l.join(r, F.col(lk) == F.col(rk), "inner")
+    keys = r.select(F.col(rk).alias("__strata_key")).where(F.col("__strata_key").isNotNull()).distinct()
+    unmatched = l.join(keys, F.col(lk) == F.col("__strata_key"), "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in r.schema.fields]
+    return matched.unionByName(unmatched.select("*", *padding)).drop(lk, rk)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import resolve_gender
 from strata.functions.text import fold
-from strata.operators.joins import bounded_broadcast, left_join
+from strata.operators.joins import bounded_broadcast, left_join, left_join_hot_right
 from strata.operators.sequence import dense_sequence
 from strata.schemas import GOLD
 
@@ -22,12 +22,13 @@ def match_customers(customers: DataFrame, demographics: DataFrame, locations: Da
     """Customers left-joined to ERP demographics and locations on the customer number.
 
     Numbers match ignoring case and trailing spaces; leading spaces count.
-    Every matching pair gives a row.
+    Every matching pair gives a row.  ERP rows may pile up on one number (a
+    default or placeholder id), so the joins keep such a key balanced.
     """
     demo = demographics.select(F.col("cid").alias("demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("loc_cid"), "cntry")
-    joined = left_join(customers, demo, fold("cst_key"), fold("demo_cid"))
-    return left_join(joined, loc, fold("cst_key"), fold("loc_cid"))
+    joined = left_join_hot_right(customers, demo, fold("cst_key"), fold("demo_cid"))
+    return left_join_hot_right(joined, loc, fold("cst_key"), fold("loc_cid"))
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import gold, pipeline, quality, reports
 from strata.plans.warehouse import Warehouse
 from strata.sources.extracts import ExtractBatch
+from strata.sources.files import read_extract_files
 from strata.sources.storage import TableStore
 from strata.sources.tables import read_raw_tables, read_table
 
@@ -288,6 +289,12 @@ def load_bronze(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Dat
     return pipeline.load_bronze(spark, _extract_lines(spark, source_dir))
 
 
+def load_bronze_files(spark: SparkSession, extract_root: str, as_of: AsOf = None) -> DataFrame:
+    """Like :func:`load_bronze`, reading the extract CSV files under ``extract_root``
+    (``<system>/<kind>_<yyyymmdd>_....csv``) instead of a table of lines."""
+    return pipeline.load_bronze(spark, read_extract_files(spark, extract_root))
+
+
 def parse_sales_extract(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Typed order lines of every sales extract file within the bad-line limit."""
     return ExtractBatch(_extract_lines(spark, source_dir)).typed_rows("sales_details", with_position=True)

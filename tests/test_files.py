@@ -46,3 +46,13 @@ def test_line_numbers_survive_small_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(got, rows)
+
+
+def test_bronze_load_from_files_equals_load_from_lines(spark):
+    from strata.plans import jobs
+    table = read_table(spark, data_dir("sf0.001"), "extract_lines").collect()
+    root = tempfile.mkdtemp(prefix="strata-files-")
+    write_files(table, root)
+    from_files = jobs.load_bronze_files(spark, root).collect()
+    from_lines = jobs.load_bronze(spark, data_dir("sf0.001")).collect()
+    assert_same_rows(from_files, from_lines)

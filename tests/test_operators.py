@@ -90,3 +90,15 @@ def test_rank_in_group_matches_rank(spark):
     pdf["gg"] = pdf["g"].fillna("~")
     pdf["rk"] = pdf.groupby("gg")["v"].rank(method="min", ascending=False, na_option="bottom").astype(int)
     assert got == dict(zip(pdf["id"], pdf["rk"]))
+
+
+def test_left_join_hot_right_equals_left_join(spark):
+    from strata.operators.joins import left_join_hot_right
+    left = spark.createDataFrame([(1, "A"), (2, "b "), (3, "C"), (4, None), (5, "A")], "id long, k string")
+    hot = [("a", i) for i in range(500)]                     # one key holds most right rows
+    right = spark.createDataFrame(hot + [("B", 1), ("Z", 2), (None, 3)], "rk string, v long")
+    fold = lambda c: F.upper(F.rtrim(c))
+    got = left_join_hot_right(left, right, fold(F.col("k")), fold(F.col("rk"))).collect()
+    expected = left.join(right, fold(left["k"]) == fold(right["rk"]), "left").collect()
+    norm = lambda rows: sorted((r["id"], r["k"] or "", r["rk"] or "", -1 if r["v"] is None else r["v"]) for r in rows)
+    assert norm(got) == norm(expected)
