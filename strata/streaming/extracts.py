@@ -46,8 +46,11 @@ class StreamTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+    def write_batch(self, table: str, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def has(self, table: str) -> bool:
         fs, p = _fs(self.spark, self.path(table))
@@ -59,7 +62,10 @@ class StreamTables:
             if schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], f"{schema}, batch_id bigint")
-        df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        reader = self.spark.read.option("basePath", self.path(table))
+        if schema is not None:
+            reader = reader.schema(f"{schema}, batch_id bigint")
+        df = reader.parquet(self.path(table))
         return df if before is None else df.where(F.col("batch_id") < before)
 
 
@@ -171,11 +177,15 @@ def stream_daily_sales(spark: SparkSession, landing_dir: str, root: str | None =
                 .select(int_to_date("sls_order_dt", strict=False).alias("order_date"), "sls_ord_num", "sls_sales")
                 .where(F.col("order_date").isNotNull())
                 .cache())
-        earlier = tables.read("order_pairs", "order_date date, sls_ord_num string", before=batch_id)
         pairs = rows.where(F.col("sls_ord_num").isNotNull()).select("order_date", "sls_ord_num").distinct()
+        # Earlier pairs are stored by order date: read only the dates this batch
+        # touches (at most one per calendar day), so the work follows the batch.
+        days = [r[0] for r in pairs.select("order_date").distinct().collect()]
+        earlier = (tables.read("order_pairs", "sls_ord_num string, order_date date", before=batch_id)
+                   .where(F.col("order_date").isin(days)))
         new_pairs = pairs.join(earlier.select("order_date", "sls_ord_num"), ["order_date", "sls_ord_num"],
                                "left_anti")
-        tables.write_batch("order_pairs", new_pairs, batch_id)
+        tables.write_batch("order_pairs", new_pairs, batch_id, partition_by="order_date")
         new_orders = new_pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
         deltas = (rows.groupBy("order_date")
                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
