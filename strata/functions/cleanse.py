@@ -99,13 +99,21 @@ def int_to_date(c: Column | str, smallest: int = SMALLEST_YYYYMMDD, strict: bool
     return F.when(c >= smallest, parsed)
 
 
-def repair_price(price: Column | str, sales: Column | str) -> Column:
+def repair_price(price: Column | str, sales: Column | str, quantity: Column | str | None = None,
+                 per_unit: bool = False) -> Column:
     """Price repair: a NULL or zero price takes the raw sales amount when that is
-    positive, else 0; any other price loses its sign.  There is no division by
-    quantity: a missing price becomes the whole line amount.
+    positive, else 0; any other price loses its sign.
+
+    By default there is no division by quantity, so a missing price becomes the
+    whole line amount (the warehouse's established rule).  With ``per_unit`` the
+    amount is divided by a non-zero ``quantity`` instead.
     """
     price, sales = _col(price), _col(sales)
-    from_sales = F.when(sales > 0, sales).otherwise(F.lit(0).cast("decimal(18,2)"))
+    recovered = sales
+    if per_unit:
+        q = _col(quantity)
+        recovered = F.when(q.isNotNull() & (q != 0), sales / F.abs(q))
+    from_sales = F.when(sales > 0, recovered).otherwise(F.lit(0).cast("decimal(18,2)"))
     return (F.when(price.isNull() | (price == 0), from_sales)
             .otherwise(F.abs(price))
             .cast("decimal(18,2)"))

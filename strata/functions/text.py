@@ -36,15 +36,16 @@ def code(c: Column | str) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-def has_leading_space(c: Column | str) -> Column:
+def has_leading_space(c: Column | str, trailing: bool = False) -> Column:
     """True when a value differs from its trimmed form with trailing spaces ignored.
 
     That is the warehouse's "unwanted spaces" test: only a leading space makes it
-    fire, because the comparison itself ignores trailing spaces.  NULL gives NULL,
-    which a filter treats as false.
+    fire, because the comparison itself ignores trailing spaces.  With
+    ``trailing`` the comparison is exact, so trailing spaces fire too.  NULL
+    gives NULL, which a filter treats as false.
     """
     c = _col(c)
-    return F.rtrim(c) != F.trim(c)
+    return (c != F.trim(c)) if trailing else (F.rtrim(c) != F.trim(c))
 
 
 def text_length(c: Column | str) -> Column:

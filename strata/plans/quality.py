@@ -36,11 +36,11 @@ def repeated_keys(df: DataFrame, key: str | Column, count_name: str, include_nul
     return counts.where(cond)
 
 
-def leading_spaces(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where any of ``columns`` starts with a space (trailing spaces do not fire)."""
+def leading_spaces(df: DataFrame, columns: Sequence[str], trailing: bool = False) -> DataFrame:
+    """Rows where any of ``columns`` starts with a space (trailing spaces fire only with ``trailing``)."""
     cond = None
     for c in columns:
-        hit = F.coalesce(has_leading_space(c), F.lit(False))
+        hit = F.coalesce(has_leading_space(c, trailing), F.lit(False))
         cond = hit if cond is None else cond | hit
     return df.where(cond)
 

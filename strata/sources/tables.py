@@ -5,12 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.schemas import RAW
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Give a table exactly its declared columns, in order and with their types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+from strata.schemas import RAW, text_limit
+
+
+def conform(df: DataFrame, schema, table: str | None = None) -> DataFrame:
+    """Give a table exactly its declared columns, in order and with their types.
+
+    With ``table`` (a raw table name) text longer than the column's declared
+    length fails the job, as an insert into the declared table would.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if table is not None and f.dataType.simpleString() == "string":
+            limit = text_limit(table, f.name)
+            c = F.when(F.length(c) > limit, F.raise_error(
+                F.concat(F.lit(f"{table}.{f.name} longer than {limit}: "), F.col(f.name)))).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 # Below this many bytes per scan task, an under-split input is spread over more tasks.

@@ -113,3 +113,26 @@ def test_fold_and_leading_space(spark):
     df = one_column(spark, [" CU1", "CU1 ", None, "cu1"])
     rows = df.select(fold("v"), has_leading_space("v")).collect()
     assert [tuple(r) for r in rows] == [(" CU1", True), ("CU1", False), (None, None), ("CU1", False)]
+
+
+def test_per_unit_price_repair(spark):
+    df = spark.createDataFrame([(Decimal("100"), 4, None), (Decimal("30"), 0, None), (Decimal("20"), 2, Decimal("-7"))],
+                               "s decimal(18,2), q int, p decimal(18,2)")
+    got = [r[0] for r in df.select(C.repair_price("p", "s", "q", per_unit=True).alias("x")).collect()]
+    assert got == [Decimal("25.00"), None, Decimal("7.00")]
+
+
+def test_trailing_space_option(spark):
+    df = one_column(spark, [" a", "a ", "a", None])
+    rows = df.select(has_leading_space("v", trailing=True)).collect()
+    assert [r[0] for r in rows] == [True, True, False, None]
+
+
+def test_conform_enforces_declared_lengths(spark):
+    from strata.schemas import RAW
+    from strata.sources.tables import conform
+    ok = spark.createDataFrame([("CU1", None, "M")], "cid string, bdate date, gen string")
+    assert conform(ok, RAW["erp_cust_az12"], "erp_cust_az12").count() == 1
+    too_long = spark.createDataFrame([("C" * 51, None, "M")], "cid string, bdate date, gen string")
+    with pytest.raises(Exception):
+        conform(too_long, RAW["erp_cust_az12"], "erp_cust_az12").collect()
