@@ -91,9 +91,10 @@ def int_to_date(c: Column | str, smallest: int = SMALLEST_YYYYMMDD, strict: bool
     c = _col(c)
     year, month, day = F.floor(c / 10000), F.floor(c / 100) % 100, c % 100
     if strict:
-        # make_date fails on an impossible month or day; more than eight digits is no yyyymmdd.
-        parsed = F.when(c > 99991231, F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), c.cast("string"))))
-        parsed = parsed.otherwise(F.make_date(year, month, day))
+        # An impossible month or day, or more than eight digits, fails the job whether
+        # or not the session runs in ANSI mode (where make_date itself would raise).
+        failure = F.raise_error(F.concat(F.lit("not a yyyymmdd date: "), c.cast("string")))
+        parsed = F.when(c > 99991231, failure).otherwise(F.coalesce(F.make_date(year, month, day), failure))
     else:
         parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
     return F.when(c >= smallest, parsed)

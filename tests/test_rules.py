@@ -136,3 +136,13 @@ def test_conform_enforces_declared_lengths(spark):
     too_long = spark.createDataFrame([("C" * 51, None, "M")], "cid string, bdate date, gen string")
     with pytest.raises(Exception):
         conform(too_long, RAW["erp_cust_az12"], "erp_cust_az12").collect()
+
+
+def test_impossible_dates_fail_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            apply(spark, C.int_to_date, [20230230], "v int")
+        assert apply(spark, C.int_to_date, [20240229], "v int") == [dt.date(2024, 2, 29)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
