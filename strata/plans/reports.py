@@ -32,25 +32,30 @@ def order_totals(sales: DataFrame) -> DataFrame:
                  F.count_distinct("sls_cust_id").alias("customers")))
 
 
+RECONCILE_COLUMNS = ["raw_lines", "silver_lines", "fact_rows", "no_product", "no_customer", "multiplied_lines"]
+
+
+def _metrics(df: DataFrame, **aggregates) -> DataFrame:
+    """One (metric, value) row per named aggregate, all computed in one pass over ``df``."""
+    row = df.agg(*[agg.alias(name) for name, agg in aggregates.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in aggregates])
+    return row.select(F.explode(pairs).alias("m")).select("m.*")
+
+
 def reconcile_sales_counts(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame,
                            fact_per_line: DataFrame) -> DataFrame:
-    """Line counts through raw, cleaned and fact layers.
+    """Line counts through raw, cleaned and fact layers, each layer read once.
 
     ``fact_per_line`` holds one row per cleaned line occurrence with the number
     of fact rows it produced (column ``fact_rows``).
     """
-    raw_n = raw_sales.select(F.count(F.lit(1)).alias("raw_lines"))
-    silver_n = sales.select(F.count(F.lit(1)).alias("silver_lines"))
-    fact_n = fact.select(F.count(F.lit(1)).alias("fact_rows"),
-                         F.count_if(F.col("product_key").isNull()).alias("no_product"),
-                         F.count_if(F.col("customer_key").isNull()).alias("no_customer"))
-    multiplied = fact_per_line.select(F.count_if(F.col("fact_rows") > 1).alias("multiplied_lines"))
-    return raw_n.select(
-        "raw_lines", silver_n.scalar().alias("silver_lines"),
-        fact_n.select("fact_rows").scalar().alias("fact_rows"),
-        fact_n.select("no_product").scalar().alias("no_product"),
-        fact_n.select("no_customer").scalar().alias("no_customer"),
-        multiplied.scalar().alias("multiplied_lines"))
+    metrics = (_metrics(raw_sales, raw_lines=F.count(F.lit(1)))
+               .unionByName(_metrics(sales, silver_lines=F.count(F.lit(1))))
+               .unionByName(_metrics(fact, fact_rows=F.count(F.lit(1)),
+                                     no_product=F.count_if(F.col("product_key").isNull()),
+                                     no_customer=F.count_if(F.col("customer_key").isNull())))
+               .unionByName(_metrics(fact_per_line, multiplied_lines=F.count_if(F.col("fact_rows") > 1))))
+    return metrics.groupBy().pivot("metric", RECONCILE_COLUMNS).agg(F.first("value")).select(*RECONCILE_COLUMNS)
 
 
 def new_customers_by_month(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -149,9 +154,12 @@ def category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_share_of_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's sales and its share of all sales."""
-    total = fact.select(F.sum("sales_amount")).scalar()
+    # One row per category (bounded by the category table): the total is a
+    # window over those rows, so the fact is aggregated once.
+    everything = Window.partitionBy()
     return category_sales(fact, products).select(
-        "category", "sales", (F.col("sales").cast("double") / total.cast("double")).alias("share"))
+        "category", "sales",
+        (F.col("sales").cast("double") / F.sum(F.col("sales").cast("double")).over(everything)).alias("share"))
 
 
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
