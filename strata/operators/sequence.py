@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir, shuffle_partitions
+from strata.session import ensure_checkpoint_dir, reliable_checkpoint, shuffle_partitions
 
 _POS = "__strata_pos"
 _RID = "__strata_rid"
@@ -58,13 +58,10 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str,
     # sorted result twice (checkpoint count, then checkpoint write): keep both
     # in memory/disk for the duration instead of recomputing them.
     tagged = df.withColumn(_RID, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = (tagged.repartitionByRange(n, *full_order)
-               .sortWithinPartitions(*full_order)
-               .withColumn(_POS, F.monotonically_increasing_id())
-               .drop(_RID)
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    numbered = ordered.checkpoint(eager=True)
-    ordered.unpersist()
+    numbered = reliable_checkpoint(tagged.repartitionByRange(n, *full_order)
+                                   .sortWithinPartitions(*full_order)
+                                   .withColumn(_POS, F.monotonically_increasing_id())
+                                   .drop(_RID))
     tagged.unpersist()
     part = F.shiftright(F.col(_POS), _PART_BITS)
     # Row counts per partition: at most ``n`` numbers, so they are brought to the

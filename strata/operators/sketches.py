@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import bounded_broadcast
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, reliable_checkpoint
 
 # Estimates at or below this are replaced by an exact count (HLL++ at 1% relative
 # standard deviation puts a true count of 100 below it with overwhelming probability).
@@ -34,10 +34,9 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, name: str,
     distinct non-NULL ``value``s; exact when the estimate is at most ``exact_below``."""
     ensure_checkpoint_dir(df.sparkSession)
     # One row per group: checkpointed so the small-group pass and the result reuse it.
-    estimates = (df.groupBy(*groups)
-                 .agg(F.count(F.lit(1)).alias("lines"),
-                      F.approx_count_distinct(value, rsd).alias("__estimate"))
-                 .checkpoint(eager=True))
+    estimates = reliable_checkpoint(df.groupBy(*groups)
+                                    .agg(F.count(F.lit(1)).alias("lines"),
+                                         F.approx_count_distinct(value, rsd).alias("__estimate")))
     small = estimates.where(F.col("__estimate") <= exact_below).select(*groups)
     if small.isEmpty():
         return estimates.select(*groups, "lines", F.col("__estimate").cast("bigint").alias(name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Load timestamp stamped on cleaned rows and used as "now" by date rules when
@@ -53,3 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` to the session's checkpoint folder, cutting its lineage.
+
+    An eager checkpoint runs the plan once to count it and once more to write it;
+    the frame is kept in memory/disk in between so the plan runs only once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from strata.operators.joins import bounded_broadcast
 from strata.schemas import EXTRACT_KINDS, RAW, text_limit
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, reliable_checkpoint
 
 MAX_BAD_LINES = 10
 
@@ -142,7 +142,7 @@ class ExtractBatch:
         if persist:
             self.lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
         self.max_bad_lines = max_bad_lines
-        self.audit = file_audit(self.lines, max_bad_lines).checkpoint(eager=True)
+        self.audit = reliable_checkpoint(file_audit(self.lines, max_bad_lines))
         self._accepted = None
 
     def close(self) -> None:
