@@ -265,6 +265,11 @@ def report_customer_segments(spark: SparkSession, source_dir: str, as_of: AsOf =
     return reports.report_customer_segments(w.fact_sales, w.dim_customers, w.as_of)
 
 
+def report_repeat_purchase_rate(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Buying customers per month and the share who had bought in an earlier month."""
+    return reports.report_repeat_purchase_rate(Warehouse(spark, source_dir, as_of).fact_sales)
+
+
 def approx_customers_per_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return reports.approx_customers_per_month(Warehouse(spark, source_dir, as_of).fact_sales)
 

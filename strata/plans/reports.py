@@ -294,3 +294,17 @@ def report_customer_segments(fact: DataFrame, customers: DataFrame, as_of) -> Da
     return joined.select(*keys, "customers",
                          F.coalesce("buyers", F.lit(0)).alias("buyers"),
                          F.coalesce("orders", F.lit(0)).alias("orders"), "sales")
+
+
+def report_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+    """Per order month: buying customers, how many of them had ordered in an
+    earlier month, and that share.  Fact rows without customer or date are left out."""
+    active = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+              .select("customer_key", _month("order_date").alias("month")).distinct())
+    first = active.groupBy(F.col("customer_key").alias("f_key")).agg(F.min("month").alias("first_month"))
+    flagged = active.join(first, active["customer_key"] == first["f_key"])
+    return (flagged.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(F.col("month") > F.col("first_month")).alias("repeat_buyers"))
+            .select("month", "buyers", "repeat_buyers",
+                    (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share")))
