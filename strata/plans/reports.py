@@ -68,24 +68,26 @@ def new_customers_by_month(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def customer_match_rates(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """How many customers find ERP demographics and countries, and how many ERP rows find no customer."""
-    cust_keys = customers.select(fold("cst_key").alias("k"))
-    out = []
+    """How many customers find ERP demographics and countries, and how many ERP rows find no customer.
+
+    Per source, both sides are first reduced to row counts per folded customer
+    number; one outer join of those counts (NULL numbers never match) gives every
+    figure in a single aggregate.
+    """
+    cust = customers.groupBy(fold("cst_key").alias("c_k")).agg(F.count(F.lit(1)).alias("c"))
+    out = None
     for source, erp in (("demographics", demographics), ("locations", locations)):
-        erp_keys = erp.select(fold("cid").alias("k"))
-        per_key = erp_keys.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("m"))
-        matched = cust_keys.join(per_key, "k", "left")
-        cust_side = matched.select(
-            F.count(F.lit(1)).alias("customers"),
-            F.count_if(F.col("m") >= 1).alias("matched_customers"),
-            F.count_if(F.col("m") >= 2).alias("multi_matched_customers"))
-        known = cust_keys.where(F.col("k").isNotNull()).distinct()
-        unmatched = erp_keys.join(known, "k", "left_anti").select(F.count(F.lit(1)).alias("n"))
-        out.append(cust_side.select(
-            F.lit(source).alias("source"), "customers", "matched_customers", "multi_matched_customers",
-            erp_keys.select(F.count(F.lit(1))).scalar().alias("erp_rows"),
-            unmatched.scalar().alias("unmatched_erp_rows")))
-    return out[0].unionByName(out[1])
+        per_key = erp.groupBy(fold("cid").alias("e_k")).agg(F.count(F.lit(1)).alias("m"))
+        joined = cust.join(per_key, cust["c_k"] == per_key["e_k"], "full_outer")
+        row = joined.select(
+            F.lit(source).alias("source"),
+            F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("customers"),
+            F.coalesce(F.sum(F.when(F.col("m") >= 1, F.col("c"))), F.lit(0)).cast("bigint").alias("matched_customers"),
+            F.coalesce(F.sum(F.when(F.col("m") >= 2, F.col("c"))), F.lit(0)).cast("bigint").alias("multi_matched_customers"),
+            F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("erp_rows"),
+            F.coalesce(F.sum(F.when(F.col("c").isNull(), F.col("m"))), F.lit(0)).cast("bigint").alias("unmatched_erp_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def report_customer_behavior(fact: DataFrame, customers: DataFrame) -> DataFrame:
