@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the warehouse's queries.
+"""DuckDB expected-result SQL for the warehouse's queries.
 
 Each ``<query>.sql`` file states what one query returns, written independently
 of the Spark code, over the raw tables registered as views under their own
@@ -21,7 +21,7 @@ def layer_ctes() -> str:
     return ",\n".join((_HERE / f"{name}.sql").read_text().strip() for name in LAYER_FILES)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     out = {}
     for path in sorted(_HERE.glob("*.sql")):

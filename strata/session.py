@@ -22,7 +22,7 @@ WAREHOUSE_SETTING = "strata.warehouse.dir"
 
 
 def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None) -> _dt.datetime:
-    """The run's reference time: explicit argument, else ``strata.as_of``, else the snapshot time."""
+    """The run's point in time: explicit argument, else ``strata.as_of``, else the snapshot time."""
     if as_of is None:
         as_of = spark.conf.get(AS_OF_SETTING, None) or SNAPSHOT_AS_OF
     if isinstance(as_of, str):
