@@ -29,7 +29,7 @@ from strata.functions.cleanse import int_to_date
 from strata.operators.dedup import latest_record
 from strata.plans.silver import silver_customers
 from strata.schemas import EXTRACT_KINDS, EXTRACT_LINES, RAW
-from strata.session import resolve_as_of, warehouse_root
+from strata.session import reliable_checkpoint, resolve_as_of, warehouse_root
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import _fs
 
@@ -213,22 +213,28 @@ def daily_sales_totals(spark: SparkSession, root: str | None = None) -> DataFram
 # Current customers --------------------------------------------------------------
 
 CUSTOMER_STATE = "customer_state"
+STATE_BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
 
 
 def stream_customer_upserts(spark: SparkSession, landing_dir: str, root: str | None = None,
                             as_of: _dt.datetime | str | None = None, available_now: bool = True,
-                            files_per_batch: int | None = None):
+                            files_per_batch: int | None = None, buckets: int = STATE_BUCKETS):
     """Merge customer extract lines into a current-customer table as files land.
 
     The state keeps, per customer id, the raw record with the latest creation
     date (NULL dates lose; ties resolved as in the cleaned layer), so an older
-    record never replaces a newer one whatever order files arrive in.  Batch
-    ``N`` reads the state written by the newest batch below ``N`` and writes its
-    own version, so a replayed batch recomputes the same state.
+    record never replaces a newer one whatever order files arrive in.  It is one
+    table partitioned by a hash bucket of the id: a batch reads and replaces only
+    the buckets its customers fall in.  Keeping the latest record is idempotent,
+    so a replayed or partly applied batch converges to the same state.
     """
     root = _stream_root(spark, "customer_upserts", root)
     tables = StreamTables(spark, root + "/tables")
-    raw_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW["crm_cust_info"].fields)
+    state_path = root + "/" + CUSTOMER_STATE
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch = ExtractBatch(batch_df.where(F.col("file_name").contains("cust_info")))
@@ -236,27 +242,33 @@ def stream_customer_upserts(spark: SparkSession, landing_dir: str, root: str | N
         keep = fresh.where("accepted").select(F.col("file_name").alias("keep_file"))
         rows = batch.typed_rows("cust_info", with_position=True)
         rows = (rows.join(F.broadcast(keep), rows["file_name"] == keep["keep_file"], "left_semi")
-                .drop("file_name", "line_no").where(F.col("cst_id").isNotNull()))
-        state = _latest_state(tables, raw_schema, before=batch_id)
-        merged = latest_record(state.unionByName(rows), ["cst_id"], ["cst_create_date"])
-        tables.write_batch(CUSTOMER_STATE, merged, batch_id)
+                .drop("file_name", "line_no").where(F.col("cst_id").isNotNull())
+                .withColumn("bucket", _bucket(buckets)))
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if touched:
+            old = _customer_state(spark, state_path).where(F.col("bucket").isin(touched))
+            merged = latest_record(old.unionByName(rows), ["cst_id"], ["cst_create_date"])
+            # The merge reads the folder it replaces, so cut its lineage first.
+            merged = reliable_checkpoint(merged.withColumn("bucket", _bucket(buckets)))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(state_path))
         tables.write_batch(LEDGER, fresh, batch_id)
         fresh.unpersist()
 
     return _run(extract_stream(spark, landing_dir, files_per_batch), handle, root + "/checkpoint", available_now)
 
 
-def _latest_state(tables: StreamTables, raw_schema: str, before: int | None = None) -> DataFrame:
-    cols = RAW["crm_cust_info"].fieldNames()
-    history = tables.read(CUSTOMER_STATE, raw_schema, before=before)
-    last = history.select(F.max("batch_id")).scalar()
-    return history.where(F.col("batch_id") == last).select(*cols)
+def _customer_state(spark: SparkSession, state_path: str) -> DataFrame:
+    raw_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW["crm_cust_info"].fields)
+    fs, p = _fs(spark, state_path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], f"{raw_schema}, bucket int")
+    return spark.read.schema(f"{raw_schema}, bucket int").parquet(state_path)
 
 
 def current_customers(spark: SparkSession, root: str | None = None,
                       as_of: _dt.datetime | str | None = None) -> DataFrame:
     """The current-customer table, cleaned like the cleaned layer's customers."""
     root = _stream_root(spark, "customer_upserts", root)
-    raw_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW["crm_cust_info"].fields)
-    state = _latest_state(StreamTables(spark, root + "/tables"), raw_schema)
+    state = _customer_state(spark, root + "/" + CUSTOMER_STATE).drop("bucket")
     return silver_customers(state, resolve_as_of(spark, as_of))

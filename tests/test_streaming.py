@@ -55,3 +55,24 @@ def test_customer_upserts_equal_cleaning_all_lines(spark):
     parsed = ExtractBatch(lines).typed_rows("cust_info")
     expected = silver_customers(parsed, SNAPSHOT_AS_OF)
     assert_same_rows(S.current_customers(spark, root).collect(), expected.collect())
+
+
+def test_older_customer_record_never_replaces_newer(spark):
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
+    # Made-up customer extract files; the older one arrives last.
+    newer = [header, "1,CX1,Ann,New,M,F,2020-01-01", "2,CX2,Bob,Undated,S,M,", "3,CX3,Cy,Only,,,2021-05-05"]
+    older = [header, "1,CX1,Ann,Old,S,F,2019-01-01", "2,CX2,Bob,Dated,S,M,2018-01-01", ",CX9,No,Id,M,M,2017-01-01"]
+    files = {"crm/cust_info_20241201_00_000.csv": newer, "crm/cust_info_20241101_00_000.csv": older}
+    lines = spark.createDataFrame([(name, i + 1, text) for name, rows in files.items() for i, text in enumerate(rows)],
+                                  "file_name string, line_no bigint, line string")
+    base = tempfile.mkdtemp(prefix="strata-stream-")
+    landing, root = base + "/landing", base + "/out"
+    for name in ["crm/cust_info_20241201_00_000.csv", "crm/cust_info_20241101_00_000.csv",
+                 "crm/cust_info_20241201_00_000.csv"]:
+        lines.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+        S.stream_customer_upserts(spark, landing, root, buckets=4)
+    got = {r["cst_id"]: (r["cst_lastname"], r["cst_create_date"]) for r in S.current_customers(spark, root).collect()}
+    import datetime as dt
+    assert got == {1: ("New", dt.date(2020, 1, 1)), 2: ("Dated", dt.date(2018, 1, 1)), 3: ("Only", dt.date(2021, 5, 5))}
+    expected = silver_customers(ExtractBatch(lines).typed_rows("cust_info"), SNAPSHOT_AS_OF)
+    assert_same_rows(S.current_customers(spark, root).collect(), expected.collect())
