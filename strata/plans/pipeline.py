@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import quality
 from strata.plans.warehouse import Warehouse
-from strata.schemas import EXTRACT_KINDS, RAW
+from strata.schemas import EXTRACT_KINDS
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import TableStore
 

@@ -1,7 +1,6 @@
 """Loads replace whole tables, survive reruns and keep old tables when they fail."""
 
 import datetime as dt
-import os
 import tempfile
 from decimal import Decimal
 
