@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
-from strata.session import resolve_as_of
+from strata.session import resolve_as_of, run_concurrently
 from strata.sources.tables import read_raw, read_raw_tables
 
 
@@ -90,8 +90,13 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.silver_products, self.silver_categories)
 
+    def build_dimensions(self) -> None:
+        """Build both dimensions, side by side (their numbering jobs are independent)."""
+        run_concurrently({"dim_customers": lambda: self.dim_customers, "dim_products": lambda: self.dim_products})
+
     @cached_property
     def fact_sales(self) -> DataFrame:
+        self.build_dimensions()
         return gold.fact_sales(self.silver_sales, self.dim_products, self.dim_customers)
 
     def gold_tables(self) -> dict[str, DataFrame]:

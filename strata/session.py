@@ -68,3 +68,15 @@ def reliable_checkpoint(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from several threads so their jobs share the
+    cluster, and return their results by name.  The first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import warehouse_root
+from strata.session import run_concurrently, warehouse_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,12 +75,14 @@ class TableStore:
         """Replace several tables together: all are written to staging folders
         first and published only when every write succeeded, so a failure
         replaces none of them.  Returns the rows written per table."""
-        staged, counts = [], {}
+        staged, writes = [], {}
         for table, df in tables.items():
             version = self._new_version()
             staging = f"{self.path(layer, table)}/_staging-{version}"
-            counts[table] = self._write(df, staging)
+            writes[table] = (lambda d=df, path=staging: self._write(d, path))
             staged.append((staging, f"{self.path(layer, table)}/{version}"))
+        # The writes are independent jobs; run them side by side.
+        counts = run_concurrently(writes)
         for staging, final in staged:
             fs, src = _fs(self.spark, staging)
             _, dst = _fs(self.spark, final)
