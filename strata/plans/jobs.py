@@ -170,6 +170,10 @@ def check_product_number_unique(spark: SparkSession, source_dir: str, as_of: AsO
     return quality.check_product_number_unique(Warehouse(spark, source_dir, as_of).dim_products)
 
 
+def check_fact_date_order(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return quality.check_fact_date_order(Warehouse(spark, source_dir, as_of).fact_sales)
+
+
 def check_fact_orphans(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     w = Warehouse(spark, source_dir, as_of)
     return quality.check_fact_orphans(w.fact_sales, w.dim_customers, w.dim_products)

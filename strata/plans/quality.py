@@ -158,6 +158,12 @@ def check_product_number_unique(products: DataFrame) -> DataFrame:
             .select("product_number", "duplicate_count"))
 
 
+def check_fact_date_order(fact: DataFrame) -> DataFrame:
+    """Fact rows ordered after their shipping or due date (comparisons with NULL do not fire)."""
+    o = F.col("order_date")
+    return fact.where((o > F.col("shipping_date")) | (o > F.col("due_date")))
+
+
 def check_fact_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows whose customer or product key finds no dimension row, with both dimensions attached."""
     cust = customers.withColumnRenamed("customer_key", "dim_customer_key")
