@@ -315,6 +315,11 @@ def reject_extract_lines(spark: SparkSession, source_dir: str, as_of: AsOf = Non
     return TableStore(spark).replace("bronze", pipeline.QUARANTINE_TABLE, rejected)
 
 
+def report_late_extract_lines(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per accepted sales extract file: lines, lines more than two weeks late, largest delay."""
+    return reports.report_late_extract_lines(ExtractBatch(_extract_lines(spark, source_dir)))
+
+
 def extract_file_audit(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per extract file: kind, date, data lines, bad lines and whether it was accepted."""
     return ExtractBatch(_extract_lines(spark, source_dir)).audit

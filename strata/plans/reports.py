@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.cleanse import int_to_date
 from strata.functions.text import fold
 from strata.operators.joins import bounded_broadcast
 from strata.operators.sequence import rank_in_group
@@ -310,3 +311,20 @@ def report_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
                  F.count_if(F.col("month") > F.col("first_month")).alias("repeat_buyers"))
             .select("month", "buyers", "repeat_buyers",
                     (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share")))
+
+
+def report_late_extract_lines(batch, days: int = 14) -> DataFrame:
+    """Per accepted sales extract file: lines loaded, lines whose order date is more
+    than ``days`` days before the file date, and the largest such delay in days.
+    ``batch`` is a parsed :class:`~strata.sources.extracts.ExtractBatch`; lines
+    without a usable order date count as loaded but never as late."""
+    from strata.functions.cleanse import int_to_date
+
+    files = bounded_broadcast(batch.audit.select(F.col("file_name").alias("a_file"), "file_date"))
+    rows = batch.typed_rows("sales_details", with_position=True)
+    delay = F.datediff(F.col("file_date"), int_to_date("sls_order_dt", strict=False))
+    return (rows.join(files, rows["file_name"] == files["a_file"])
+            .groupBy("file_name", "file_date")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(delay > days).alias("late_lines"),
+                 F.max(delay).alias("max_days_late")))
