@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.text import saved, words
+from strata.operators.joins import bounded_broadcast
 
 _BUCKET_BITS = 12  # a source's documents are summed in so many (as a power of two) parts
 
@@ -94,3 +95,13 @@ def mix(documents: DataFrame, weights=cyclic_weights, share: float = 1.5, max_re
     rounds, rest = F.expr("mixed div greatest(source_size, 1)"), F.col("mixed") % F.greatest("source_size", F.lit(1))
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     return placed.select("doc_id", "size", "source", "source_size", "target", "blocks", taken.cast("bigint").alias("taken"))
+
+
+def draw(documents: DataFrame, **settings) -> DataFrame:
+    """The documents that :func:`mix` takes words from, with ``size`` and ``taken`` added.
+
+    A reader of the mix repeats or cuts each text to ``taken`` words.  Columns of
+    the input with these two names are replaced; documents without an id cannot be drawn.
+    """
+    shares = saved(mix(documents, **settings).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"]))
+    return documents.drop("size", "taken").join(bounded_broadcast(shares), "doc_id")

@@ -42,33 +42,31 @@ def rules() -> dict[str, Column]:
     }
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, good_share: float = 0.8,
-              accuracy: float = 0.9) -> tuple[float, list[dict[int, float]]]:
+def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, passed: float = 0.9) -> tuple[float, list[dict[int, float]]]:
     """The log-odds that a text is good, and for each rule what each of its votes adds to them.
 
     ``counts`` says how often each combination of votes occurred: at most three to
-    the power of the number of rules.  ``good_share`` and ``accuracy`` are only where the
-    estimation starts; it is smoothed by one text of each kind, so rules that never
-    vote, or an empty table, leave the odds as they were.
+    the power of the number of rules.  The estimation starts from filtering by all
+    rules (a text without bad votes is good with probability ``passed``, any other
+    bad) and corrects it by how the rules agree.  One text of each kind is added,
+    so rules that never vote, and empty tables, give finite odds.
     """
-    if not counts:
-        return math.log(good_share / (1 - good_share)), []
-    n_rules = len(next(iter(counts)))
-    prior = math.log(good_share / (1 - good_share))
-    lean = math.log(accuracy / (1 - accuracy))
-    adds = [{1: lean, 0: 0.0, -1: -lean} for _ in range(n_rules)]
+    good = {v: 1 - passed if min(v) < 0 else passed for v in counts}
+    prior, adds = 0.0, []
     for _ in range(rounds):
-        good = {v: 1 / (1 + math.exp(-max(-50.0, min(50.0, prior + sum(a[x] for a, x in zip(adds, v))))))
-                for v in counts}
-        sums = [sum(n * good[v] for v, n in counts.items()) + 1, sum(n * (1 - good[v]) for v, n in counts.items()) + 1]
-        prior = math.log(sums[0] / sums[1])
-        adds = []
-        for r in range(n_rules):
-            of = {vote: [1 / 3, 1 / 3] for vote in (-1, 0, 1)}
-            for v, n in counts.items():
-                of[v[r]][0] += n * good[v]
-                of[v[r]][1] += n * (1 - good[v])
-            adds.append({vote: math.log(g / sums[0]) - math.log(b / sums[1]) for vote, (g, b) in of.items()})
+        n_good = sum(n * good[v] for v, n in counts.items()) + 1
+        n_bad = sum(n * (1 - good[v]) for v, n in counts.items()) + 1
+        prior, adds = math.log(n_good / n_bad), []
+        for r in range(len(next(iter(counts), ()))):
+            add = {}
+            for vote in (-1, 0, 1):
+                g = sum(n * good[v] for v, n in counts.items() if v[r] == vote) + 1 / 3
+                b = sum(n * (1 - good[v]) for v, n in counts.items() if v[r] == vote) + 1 / 3
+                add[vote] = math.log(g / n_good) - math.log(b / n_bad)
+            adds.append(add)
+        for v in counts:
+            odds = prior + sum(add[vote] for add, vote in zip(adds, v))
+            good[v] = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
     return prior, adds
 
 
