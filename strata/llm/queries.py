@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import mixing, ranking, simhash, weak_supervision
+from strata.llm import decontamination, licences, line_dedup, mixing, ranking, simhash, weak_supervision
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(table(spark, source_dir, "documents"), shingle_words=3, max_distance=2)
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licences.find_licences(table(spark, source_dir, "documents"), licences.templates(spark))
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return decontamination.leaked_items(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line with at most two edits."""
+    return line_dedup.repeated_lines(table(spark, source_dir, "documents"), max_edits=2)
