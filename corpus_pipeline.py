@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm import mixing, ranking, simhash
+from strata.llm import decontamination, line_dedup, mixing, ranking, simhash
 from strata.llm.queries import table
 from strata.llm.text import saved
 
@@ -14,11 +14,21 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, source_dir: s
     return ranking.drop_rejected(documents, table(spark, source_dir, "labels"))
 
 
+def drop_repeated_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
+    """Remove lines that repeat an earlier one, and documents made of nothing else."""
+    return line_dedup.drop_repeated_lines(documents, max_edits=2)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group with nearly equal fingerprints."""
     return simhash.drop_near_duplicates(documents, shingle_words=3, max_distance=2)
 
 
+def drop_leaked_benchmarks(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return decontamination.drop_contaminated(documents, table(spark, source_dir, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the mix draws from, with the words to take from each."""
     return mixing.draw(documents)
@@ -26,7 +36,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, source_dir: str) -> D
 
 STAGES = [
     ("quality classifier", keep_good_documents),
+    ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", keep_one_of_near_duplicates),
+    ("benchmark decontamination", drop_leaked_benchmarks),
     ("mixing sources to target weights", mix_sources),
 ]
 
