@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm import decontamination, licences, line_dedup, mixing, ranking, simhash, weak_supervision
+from strata.llm import decontamination, licences, line_dedup, mixing, ranking, secret_scan, simhash, surrogates, weak_supervision
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,21 @@ def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that repeat an earlier line with at most two edits."""
     return line_dedup.repeated_lines(table(spark, source_dir, "documents"), max_edits=2)
+
+
+def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets found in every document, with counts and a checksum of those that the fixed patterns found."""
+    found = secret_scan.find_secrets(table(spark, source_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.KINDS))
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(secret_scan.joined(base), 256).alias("base_sha256"),
+                        secret_scan.joined(F.col("spans")).alias("spans"))
+
+
+def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with personal data replaced; the key comes from the session, or is fixed for trial runs."""
+    key = spark.conf.get("strata.surrogate.key", "trial")
+    return surrogates.replace_personal_data(table(spark, source_dir, "documents"), key)
