@@ -4,8 +4,8 @@ A fingerprint has one bit per position of the 64-bit shingle hashes, set if over
 half of the hashes have it.  Documents link when their fingerprints differ in at
 most ``max_distance`` bits.
 
-To find the links, fingerprints are cut into ``max_distance + 2`` blocks: close
-pairs agree on at least two, so only fingerprints that share two blocks with
+To find the links, fingerprints are cut into ``max_distance + 4`` blocks: close
+pairs agree on at least four, so only fingerprints that share four blocks with
 another one go on.  Those are compared through the fingerprints half-way between
 them: two that differ in at most two bits are each one bit or less from a common
 one.  Each is linked to the smallest fingerprint found there, so a group of
@@ -31,6 +31,7 @@ from strata.llm.text import saved, without
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEED = 42
+_AGREEING = 4  # blocks that close fingerprints share; more make chance meetings rarer
 _CHUNK = 1 << 16  # hashes whose bits are counted at a time
 
 
@@ -65,12 +66,12 @@ def _literal(bits: int) -> Column:
     return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("bigint")
 
 
-def _block_pairs(max_distance: int) -> list[Column]:
-    """Masks that keep two of the ``max_distance + 2`` blocks."""
-    n = max_distance + 2
+def _block_masks(max_distance: int) -> list[Column]:
+    """Masks that keep all but ``max_distance`` of the blocks."""
+    n = max_distance + _AGREEING
     edges = [64 * i // n for i in range(n + 1)]
     blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    return [_literal(a | b) for a, b in combinations(blocks, 2)]
+    return [_literal(sum(kept)) for kept in combinations(blocks, _AGREEING)]
 
 
 def _half_way(bits: Column, max_distance: int) -> Column:
@@ -86,10 +87,10 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2 for fingerprints to be linked")
     keyed = prints.select("bits", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col("bits").bitwiseAND(mask).alias("kept"))
-        for i, mask in enumerate(_block_pairs(max_distance))])).alias("block")).select("bits", "block.*")
-    shared = keyed.groupBy("pair", "kept").agg(F.min("bits").alias("a"), F.max("bits").alias("b")).where("a < b")
-    close = keyed.join(shared, ["pair", "kept"], "left_semi").select("bits").distinct()
+        F.struct(F.lit(i).alias("mask"), F.col("bits").bitwiseAND(mask).alias("kept"))
+        for i, mask in enumerate(_block_masks(max_distance))])).alias("block")).select("bits", "block.*")
+    shared = keyed.groupBy("mask", "kept").agg(F.min("bits").alias("a"), F.max("bits").alias("b")).where("a < b")
+    close = keyed.join(shared, ["mask", "kept"], "left_semi").select("bits").distinct()
     near = close.select("bits", F.explode(_half_way(F.col("bits"), max_distance)).alias("at")).select("bits", "at.*")
     least = near.groupBy("bit", "key").agg(F.min("bits").alias("least"), F.max("bits").alias("most")).where("least < most")
     return (near.join(least, ["bit", "key"]).select("bits", "least").distinct()
