@@ -55,7 +55,7 @@ def compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
-def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0.8) -> list[tuple[str, int, int]]:
+def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0.65) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret, in code points, by start and then kind; kind ``novel`` comes last.
 
     Cheap searches for the fixed parts of each pattern decide which patterns can match at all.
@@ -80,7 +80,7 @@ def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))
 
 
-def find_secrets(documents: DataFrame, least_novelty: float = 0.8) -> DataFrame:
+def find_secrets(documents: DataFrame, least_novelty: float = 0.65) -> DataFrame:
     """``doc_id``, ``spans``: an array of ``kind``, ``start``, ``end`` for every document; empty for NULL and clean texts."""
     @F.pandas_udf("array<struct<kind:string,start:bigint,end:bigint>>")
     def spans(texts: pd.Series) -> pd.Series:

@@ -32,7 +32,7 @@ def rules() -> dict[str, Column]:
     length = F.coalesce(F.try_divide(F.col("word_chars"), F.col("n_words")), F.lit(0.0))
     distinct = _share("n_distinct")
     return {
-        "repeats": _unless(_share("n_repeat_words") > 0.15),
+        "repeats": _unless(_share("n_repeat_words") > 0.2),
         "symbols": _unless(_share("n_symbols") > 0.1),
         "capitals": _unless(_share("n_capitals", "word_chars") > 0.3),
         "marks": _unless(_share("n_marks") > 0.1),
@@ -42,14 +42,17 @@ def rules() -> dict[str, Column]:
     }
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, passed: float = 0.9) -> tuple[float, list[dict[int, float]]]:
+def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, passed: float = 0.9,
+              least_accuracy: float = 0.8) -> tuple[float, list[dict[int, float]]]:
     """The log-odds that a text is good, and for each rule what each of its votes adds to them.
 
     ``counts`` says how often each combination of votes occurred: at most three to
     the power of the number of rules.  The estimation starts from filtering by all
     rules (a text without bad votes is good with probability ``passed``, any other
-    bad) and corrects it by how the rules agree.  One text of each kind is added,
-    so rules that never vote, and empty tables, give finite odds.
+    bad) and corrects it by how the rules agree.  A rule is taken to be right in at
+    least ``least_accuracy`` of its votes, and abstaining says nothing: texts are
+    mostly bad in one way only, so rules that find different junk must not discredit
+    each other.  One text of each kind is added, so that all odds are finite.
     """
     good = {v: 1 - passed if min(v) < 0 else passed for v in counts}
     prior, adds = 0.0, []
@@ -58,11 +61,12 @@ def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, passed: flo
         n_bad = sum(n * (1 - good[v]) for v, n in counts.items()) + 1
         prior, adds = math.log(n_good / n_bad), []
         for r in range(len(next(iter(counts), ()))):
-            add = {}
-            for vote in (-1, 0, 1):
-                g = sum(n * good[v] for v, n in counts.items() if v[r] == vote) + 1 / 3
-                b = sum(n * (1 - good[v]) for v, n in counts.items() if v[r] == vote) + 1 / 3
-                add[vote] = math.log(g / n_good) - math.log(b / n_bad)
+            add = {0: 0.0}
+            for vote in (-1, 1):
+                n = sum(n for v, n in counts.items() if v[r] == vote)
+                right = sum(n * (good[v] if vote > 0 else 1 - good[v]) for v, n in counts.items() if v[r] == vote)
+                right = max(right, least_accuracy * n) + 0.5
+                add[vote] = vote * math.log(right / (n + 1 - right)) - prior
             adds.append(add)
         for v in counts:
             odds = prior + sum(add[vote] for add, vote in zip(adds, v))
