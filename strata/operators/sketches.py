@@ -1,10 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-* :func:`approx_distinct` estimates distinct counts per group with HyperLogLog++
-  (``approx_count_distinct``), whose per-group state is a fixed-size register
-  array merged map-side, so nothing proportional to a group's size is shuffled.
-  Groups whose estimate is small are then counted exactly, restricted to those
-  groups, so small counts come out exact.
+* :func:`approx_distinct` estimates distinct counts per group with theta sketches.
+  A sketch has a fixed maximum size and merges map-side, so nothing proportional
+  to a group's size is shuffled, and it is exact for small groups.
 * :func:`approx_quantiles` uses Spark's Greenwald-Khanna ``percentile_approx``;
   with accuracy ``A`` the rank error is at most ``1/A`` of the group's rows.
 * :func:`frequent_values` finds values covering at least a share of all rows.
@@ -20,34 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
-from strata.session import ensure_checkpoint_dir, reliable_checkpoint
+# Sketches keep up to 2 ** 16 hashed values: exact below that, about 0.4% standard error above.
+SKETCH_SIZE = 16
 
-# Estimates at or below this are replaced by an exact count (HLL++ at 1% relative
-# standard deviation puts a true count of 100 below it with overwhelming probability).
-EXACT_BELOW = 200
 
-
-def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, name: str,
-                    rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group: ``lines`` (exact row count) and ``name``, the estimated number of
-    distinct non-NULL ``value``s; exact when the estimate is at most ``exact_below``."""
-    ensure_checkpoint_dir(df.sparkSession)
-    # One row per group: checkpointed so the small-group pass and the result reuse it.
-    estimates = reliable_checkpoint(df.groupBy(*groups)
-                                    .agg(F.count(F.lit(1)).alias("lines"),
-                                         F.approx_count_distinct(value, rsd).alias("__estimate")))
-    small = estimates.where(F.col("__estimate") <= exact_below).select(*groups)
-    if small.isEmpty():
-        return estimates.select(*groups, "lines", F.col("__estimate").cast("bigint").alias(name))
-    small = bounded_broadcast(small)
-    exact = (df.join(small, [df[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-             .where(F.col(value).isNotNull())
-             .select(*groups, value).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("__exact")))
-    joined = estimates.join(exact, [estimates[g].eqNullSafe(exact[g]) for g in groups], "left")
-    return joined.select(*[estimates[g] for g in groups], "lines",
-                         F.coalesce(F.col("__exact"), F.col("__estimate")).cast("bigint").alias(name))
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, name: str, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Per group: ``lines`` (exact row count) and ``name``, the estimated number of distinct non-NULL ``value``s."""
+    return (df.groupBy(*groups)
+            .agg(F.count(F.lit(1)).alias("lines"), F.theta_sketch_agg(value, sketch_size).alias("__sketch"))
+            .select(*groups, "lines", F.theta_sketch_estimate("__sketch").cast("bigint").alias(name)))
 
 
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, quantiles: dict[str, float],

@@ -132,8 +132,9 @@ def report_sales_trends(fact: DataFrame) -> DataFrame:
     monthly = monthly_sales(fact)
     # One row per month: a global window here is bounded by the calendar.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("sales").alias("prev_sales"))
-    return (monthly.join(prev, "month", "left")
+    earlier = Window.orderBy("month")
+    previous = F.when(F.lag("month").over(earlier) == F.add_months("month", -1), F.lag("sales").over(earlier))
+    return (monthly.withColumn("prev_sales", previous)
             .select("month", "sales", "orders", "units",
                     F.sum("sales").over(running).cast("decimal(38,2)").alias("running_sales"),
                     (F.col("sales") - F.col("prev_sales")).cast("decimal(38,2)").alias("change_from_previous")))
@@ -156,13 +157,13 @@ def category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_share_of_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's sales and its share of all sales."""
+    """Each category's sales and its share of all sales; no share if all sales add up to zero."""
     # One row per category (bounded by the category table): the total is a
     # window over those rows, so the fact is aggregated once.
     everything = Window.partitionBy()
     return category_sales(fact, products).select(
         "category", "sales",
-        (F.col("sales").cast("double") / F.sum(F.col("sales").cast("double")).over(everything)).alias("share"))
+        F.try_divide(F.col("sales").cast("double"), F.sum(F.col("sales").cast("double")).over(everything)).alias("share"))
 
 
 def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -186,11 +187,11 @@ def product_yearly_performance(fact: DataFrame, products: DataFrame) -> DataFram
               .groupBy("product_key", F.year("order_date").alias("order_year"))
               .agg(F.first("product_number").alias("product_number"),
                    F.sum("sales_amount").alias("sales")))
-    avg = yearly.groupBy(F.col("product_key").alias("a_key")).agg(F.avg(F.col("sales").cast("double")).alias("avg_sales"))
-    prev = yearly.select(F.col("product_key").alias("p_key"), (F.col("order_year") + 1).alias("p_year"),
-                         F.col("sales").alias("previous_sales"))
-    out = (yearly.join(avg, yearly["product_key"] == avg["a_key"], "left")
-           .join(prev, (F.col("product_key") == prev["p_key"]) & (F.col("order_year") == prev["p_year"]), "left"))
+    # A product has one row per year here, so its window stays small.
+    product, years = Window.partitionBy("product_key"), Window.partitionBy("product_key").orderBy("order_year")
+    out = (yearly.withColumn("avg_sales", F.avg(F.col("sales").cast("double")).over(product))
+           .withColumn("previous_sales", F.when(F.lag("order_year").over(years) == F.col("order_year") - 1,
+                                                F.lag("sales").over(years))))
     return out.select(
         "product_key", "order_year", "product_number", "sales", "avg_sales",
         (F.col("sales").cast("double") - F.col("avg_sales")).alias("diff_from_avg"),
@@ -219,14 +220,13 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     """Customers by month of first order, and how many of them are active each later month."""
     active = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
               .select("customer_key", _month("order_date").alias("month")).distinct())
-    cohorts = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy(F.col("cohort_month").alias("c_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
-    joined = active.join(cohorts, "customer_key")
+    # A customer has one row per month here, and a cohort one per later month, so both windows stay small.
+    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
     counts = (joined.groupBy("cohort_month",
                              F.months_between("month", "cohort_month").cast("int").alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    return (counts.join(bounded_broadcast(sizes), counts["cohort_month"] == sizes["c_month"], "left")
-            .select("cohort_month", "months_since", "active_customers", "cohort_size"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def approx_customers_per_month(fact: DataFrame) -> DataFrame:
@@ -251,17 +251,18 @@ def heavy_hitter_products(sales: DataFrame, min_share: float = 0.01) -> DataFram
 def report_category_margin_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per order month and product category: lines, units, sales, cost at current
     product cost, and margin (sales minus cost).  Lines without an order date are
-    left out; lines without a product fall in the NULL category with no cost."""
+    left out.  ``known_product`` tells lines whose product is in the dimension from
+    those without one, which have no category, cost or margin."""
     prod = bounded_broadcast(products.select(F.col("product_key").alias("p_key"), "category", "cost"))
     joined = (fact.where(F.col("order_date").isNotNull())
               .join(prod, fact["product_key"] == prod["p_key"], "left"))
     line_cost = (F.col("quantity") * F.col("cost")).cast("decimal(38,2)")
-    out = (joined.groupBy(_month("order_date").alias("month"), "category")
+    out = (joined.groupBy(_month("order_date").alias("month"), "category", F.col("p_key").isNotNull().alias("known_product"))
            .agg(F.count(F.lit(1)).alias("lines"),
                 F.sum("quantity").cast("bigint").alias("units"),
                 F.sum("sales_amount").alias("sales"),
                 F.sum(line_cost).cast("decimal(38,2)").alias("cost")))
-    return out.select("month", "category", "lines", "units", "sales", "cost",
+    return out.select("month", "category", "known_product", "lines", "units", "sales", "cost",
                       (F.col("sales") - F.col("cost")).cast("decimal(38,2)").alias("margin"))
 
 
@@ -304,8 +305,7 @@ def report_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     earlier month, and that share.  Fact rows without customer or date are left out."""
     active = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
               .select("customer_key", _month("order_date").alias("month")).distinct())
-    first = active.groupBy(F.col("customer_key").alias("f_key")).agg(F.min("month").alias("first_month"))
-    flagged = active.join(first, active["customer_key"] == first["f_key"])
+    flagged = active.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_key")))
     return (flagged.groupBy("month")
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count_if(F.col("month") > F.col("first_month")).alias("repeat_buyers"))

@@ -13,18 +13,24 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
-# Load timestamp stamped on cleaned rows and used as "now" by date rules when
-# neither the caller nor the session (``strata.as_of``) gives one.
-SNAPSHOT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
-
 AS_OF_SETTING = "strata.as_of"
 WAREHOUSE_SETTING = "strata.warehouse.dir"
 
 
+_default_as_of: _dt.datetime | None = None
+
+
+def set_default_as_of(as_of: _dt.datetime | None) -> None:
+    """Fix "now" for jobs of this process that are not given one, to repeat an earlier run; None for the present."""
+    global _default_as_of
+    _default_as_of = as_of
+
+
 def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None) -> _dt.datetime:
-    """The run's point in time: explicit argument, else ``strata.as_of``, else the snapshot time."""
+    """The run's point in time, stamped on cleaned rows and used as "now" by date rules:
+    the argument, else the setting ``strata.as_of``, else the present."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_SETTING, None) or SNAPSHOT_AS_OF
+        as_of = spark.conf.get(AS_OF_SETTING, None) or _default_as_of or _dt.datetime.now()
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of)
     if isinstance(as_of, _dt.date) and not isinstance(as_of, _dt.datetime):

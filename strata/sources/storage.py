@@ -1,10 +1,10 @@
 """Stored warehouse tables with full-refresh semantics.
 
 Each load writes a complete new version of a table into its own folder
-(``<root>/<layer>/<table>/v<timestamp>-<id>``).  Spark's file committer writes a
-``_SUCCESS`` marker only when every task has committed, and readers take the
-newest version that has the marker.  So a rerun replaces rather than appends, and
-a load that fails part-way leaves the previous version in place.
+(``<root>/<layer>/<table>/v<timestamp>-<id>``).  When all tables of a load are
+written, one file under ``<root>/<layer>/_loads`` names them, and readers take the
+newest version named there.  So a rerun replaces rather than appends, and a load
+that stops at any point leaves the layer as it was.
 
 Tables are also published as temporary views named ``<layer>_<table>`` (and
 the bare name for the star schema), so they can be queried with SQL.
@@ -27,6 +27,8 @@ def _fs(spark: SparkSession, path: str):
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p
 
+_LOADS = "_loads"
+
 
 class TableStore:
     """Versioned Parquet tables under a root folder."""
@@ -38,20 +40,19 @@ class TableStore:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _versions(self, layer: str, table: str) -> list[str]:
-        fs, p = _fs(self.spark, self.path(layer, table))
-        if not fs.exists(p):
-            return []
-        names = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v"):
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    names.append(name)
-        return sorted(names)
+    def _loads(self, layer: str) -> list[tuple[str, list[str]]]:
+        """Version and tables of each finished load of a layer, oldest first."""
+        fs, p = _fs(self.spark, f"{self.root}/{layer}/{_LOADS}")
+        names = sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+        return [(version, tables.split("+")) for version, _, tables in (name.partition("=") for name in names)]
+
+    def _finish(self, layer: str, version: str, tables: list[str]) -> None:
+        """Make one load's tables visible, all at once: a single empty file names them."""
+        fs, p = _fs(self.spark, f"{self.root}/{layer}/{_LOADS}/{version}={'+'.join(sorted(tables))}")
+        fs.create(p).close()
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self._versions(layer, table))
+        return any(table in tables for _, tables in self._loads(layer))
 
     @staticmethod
     def _new_version() -> str:
@@ -68,30 +69,23 @@ class TableStore:
 
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of the table and return the stored table."""
-        self._write(df, f"{self.path(layer, table)}/{self._new_version()}", partition_by)
+        version = self._new_version()
+        self._write(df, f"{self.path(layer, table)}/{version}", partition_by)
+        self._finish(layer, version, [table])
         return self.read(layer, table)
 
     def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables together: all are written to staging folders
-        first and published only when every write succeeded, so a failure
-        replaces none of them.  Returns the rows written per table."""
-        staged, writes = [], {}
-        for table, df in tables.items():
-            version = self._new_version()
-            staging = f"{self.path(layer, table)}/_staging-{version}"
-            writes[table] = (lambda d=df, path=staging: self._write(d, path))
-            staged.append((staging, f"{self.path(layer, table)}/{version}"))
+        """Replace several tables together.  Readers see none of them until every
+        write succeeded, and then all of them.  Returns the rows written per table."""
+        version = self._new_version()
         # The writes are independent jobs; run them side by side.
-        counts = run_concurrently(writes)
-        for staging, final in staged:
-            fs, src = _fs(self.spark, staging)
-            _, dst = _fs(self.spark, final)
-            if not fs.rename(src, dst):
-                raise OSError(f"could not publish {staging}")
+        counts = run_concurrently({table: (lambda d=df, path=f"{self.path(layer, table)}/{version}": self._write(d, path))
+                                   for table, df in tables.items()})
+        self._finish(layer, version, list(tables))
         return counts
 
     def read(self, layer: str, table: str) -> DataFrame:
-        versions = self._versions(layer, table)
+        versions = [version for version, tables in self._loads(layer) if table in tables]
         if not versions:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
         df = self.spark.read.parquet(f"{self.path(layer, table)}/{versions[-1]}")

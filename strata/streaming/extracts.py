@@ -29,7 +29,7 @@ from strata.functions.cleanse import int_to_date
 from strata.operators.dedup import latest_record
 from strata.plans.silver import silver_customers
 from strata.schemas import EXTRACT_KINDS, EXTRACT_LINES, RAW
-from strata.session import reliable_checkpoint, resolve_as_of, warehouse_root
+from strata.session import resolve_as_of, warehouse_root
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import _fs
 
@@ -52,6 +52,11 @@ class StreamTables:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
+    def read_finished(self, table: str, schema: str | None = None) -> DataFrame:
+        """The batches of a table that were completed; the ledger is each batch's last output."""
+        done = self.read(LEDGER, "file_name string").select("batch_id").distinct()
+        return self.read(table, schema).join(done, "batch_id", "left_semi")
+
     def has(self, table: str) -> bool:
         fs, p = _fs(self.spark, self.path(table))
         return fs.exists(p)
@@ -85,7 +90,8 @@ def _new_files(batch: ExtractBatch, tables: StreamTables, batch_id: int) -> Data
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
     def persisted(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist()
+        # A file delivered twice in one batch counts once.
+        batch_df = batch_df.dropDuplicates(["file_name", "line_no"]).persist()
         try:
             handler(batch_df, batch_id)
         finally:
@@ -156,7 +162,7 @@ def ingested_table(spark: SparkSession, table: str, root: str | None = None) ->
     """A raw table as loaded by the ingestion stream."""
     root = _stream_root(spark, "ingest_extracts", root)
     cols = RAW[table].fieldNames()
-    return StreamTables(spark, root + "/tables").read(table).select(*cols)
+    return StreamTables(spark, root + "/tables").read_finished(table).select(*cols)
 
 
 # Daily sales totals -------------------------------------------------------------
@@ -228,13 +234,14 @@ def stream_customer_upserts(spark: SparkSession, landing_dir: str, root: str | N
     The state keeps, per customer id, the raw record with the latest creation
     date (NULL dates lose; ties resolved as in the cleaned layer), so an older
     record never replaces a newer one whatever order files arrive in.  It is one
-    table partitioned by a hash bucket of the id: a batch reads and replaces only
-    the buckets its customers fall in.  Keeping the latest record is idempotent,
-    so a replayed or partly applied batch converges to the same state.
+    table partitioned by a hash bucket of the id: a batch reads the buckets its
+    customers fall in and writes their new versions beside the old ones.  Readers
+    take a bucket's newest version from finished batches, so a batch that stops
+    part-way changes nothing and can be replayed.  Choose ``buckets`` by the size of
+    the customer base, once, before the first run.
     """
     root = _stream_root(spark, "customer_upserts", root)
     tables = StreamTables(spark, root + "/tables")
-    state_path = root + "/" + CUSTOMER_STATE
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch = ExtractBatch(batch_df.where(F.col("file_name").contains("cust_info")))
@@ -246,29 +253,28 @@ def stream_customer_upserts(spark: SparkSession, landing_dir: str, root: str | N
                 .withColumn("bucket", _bucket(buckets)))
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if touched:
-            old = _customer_state(spark, state_path).where(F.col("bucket").isin(touched))
+            old = _customer_state(tables, before=batch_id).where(F.col("bucket").isin(touched))
             merged = latest_record(old.unionByName(rows), ["cst_id"], ["cst_create_date"])
-            # The merge reads the folder it replaces, so cut its lineage first.
-            merged = reliable_checkpoint(merged.withColumn("bucket", _bucket(buckets)))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(state_path))
+            tables.write_batch(CUSTOMER_STATE, merged.withColumn("bucket", _bucket(buckets)), batch_id, partition_by="bucket")
         tables.write_batch(LEDGER, fresh, batch_id)
         fresh.unpersist()
 
     return _run(extract_stream(spark, landing_dir, files_per_batch), handle, root + "/checkpoint", available_now)
 
 
-def _customer_state(spark: SparkSession, state_path: str) -> DataFrame:
-    raw_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW["crm_cust_info"].fields)
-    fs, p = _fs(spark, state_path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], f"{raw_schema}, bucket int")
-    return spark.read.schema(f"{raw_schema}, bucket int").parquet(state_path)
+def _customer_state(tables: StreamTables, before: int | None = None) -> DataFrame:
+    """The newest finished version of every bucket, of batches below ``before`` if given."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW["crm_cust_info"].fields)
+    state = tables.read_finished(CUSTOMER_STATE, f"{columns}, bucket int")
+    if before is not None:
+        state = state.where(F.col("batch_id") < before)
+    newest = state.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return state.join(newest, ["bucket", "batch_id"], "left_semi").drop("batch_id")
 
 
 def current_customers(spark: SparkSession, root: str | None = None,
                       as_of: _dt.datetime | str | None = None) -> DataFrame:
     """The current-customer table, cleaned like the cleaned layer's customers."""
     root = _stream_root(spark, "customer_upserts", root)
-    state = _customer_state(spark, root + "/" + CUSTOMER_STATE).drop("bucket")
+    state = _customer_state(StreamTables(spark, root + "/tables")).drop("bucket")
     return silver_customers(state, resolve_as_of(spark, as_of))

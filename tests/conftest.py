@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import sys
 import tempfile
@@ -8,6 +9,10 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
+#: "Now" for all tests: the tables were extracted then.
+AS_OF = dt.datetime(2025, 1, 1)
+
+
 def data_dir(scale: str) -> str:
     """Folder of one scale of the test tables (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -22,6 +27,7 @@ def spark():
                .appName("strata-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("strata.as_of", AS_OF.isoformat())
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.memory", "8g")
@@ -31,3 +37,22 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def star(spark, tmp_path_factory):
+    """Per scale, a DuckDB connection that also has the star schema; test_star_schema checks that itself."""
+    from helpers import duck
+    from strata.plans import jobs
+
+    made = {}
+
+    def connection(scale):
+        if scale not in made:
+            made[scale] = duck(data_dir(scale))
+            for table in ("dim_customers", "dim_products", "fact_sales"):
+                path = str(tmp_path_factory.mktemp(table) / "rows")
+                getattr(jobs, table)(spark, data_dir(scale)).write.parquet(path)
+                made[scale].execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        return made[scale]
+    return connection

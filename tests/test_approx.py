@@ -3,21 +3,17 @@
 import pytest
 
 from conftest import data_dir
-from helpers import duck
 from strata.plans import jobs
 from strata.plans.sql import layer_ctes
 
 
-def exact(source, sql):
-    return duck(source).execute(f"WITH {layer_ctes()}\n{sql}").fetchall()
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_customers_per_month_within_five_percent(spark, scale):
+def test_customers_per_month_within_five_percent(spark, star, scale):
     source = data_dir(scale)
-    truth = {m: (lines, n) for m, lines, n in exact(source, """
+    truth = {m: (lines, n) for m, lines, n in star(scale).execute("""
         SELECT date_trunc('month', order_date)::DATE, count(*), count(DISTINCT customer_key)
-        FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""")}
+        FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1""").fetchall()}
     got = {r["month"]: (r["lines"], r["customers"]) for r in jobs.approx_customers_per_month(spark, source).collect()}
     assert got.keys() == truth.keys()
     for month, (lines, n) in truth.items():
@@ -29,12 +25,12 @@ def test_customers_per_month_within_five_percent(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_sales_quantiles_rank_error_within_one_percent(spark, scale):
+def test_sales_quantiles_rank_error_within_one_percent(spark, star, scale):
     source = data_dir(scale)
     values = {}
-    for category, amount in exact(source, """
+    for category, amount in star(scale).execute("""
             SELECT p.category, f.sales_amount FROM fact_sales f LEFT JOIN dim_products p
-            ON f.product_key = p.product_key WHERE f.sales_amount IS NOT NULL"""):
+            ON f.product_key = p.product_key WHERE f.sales_amount IS NOT NULL""").fetchall():
         values.setdefault(category, []).append(amount)
     got = jobs.approx_sales_quantiles_by_category(spark, source).collect()
     assert {r["category"] for r in got} == set(values)
@@ -51,11 +47,11 @@ def test_sales_quantiles_rank_error_within_one_percent(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_heavy_hitters(spark, scale):
+def test_heavy_hitters(spark, star, scale):
     source = data_dir(scale)
-    rows = exact(source, """
+    rows = star(scale).execute(f"""WITH {layer_ctes()}
         SELECT min(sls_prd_key), count(*), (SELECT count(*) FROM silver_sales)
-        FROM silver_sales GROUP BY upper(rtrim(sls_prd_key, ' '))""")
+        FROM silver_sales GROUP BY upper(rtrim(sls_prd_key, ' '))""").fetchall()
     total = rows[0][2]
     got = {r["product_key"]: (r["lines"], r["share"]) for r in jobs.heavy_hitter_products(spark, source).collect()}
     must = {k for k, n, _ in rows if n >= 0.01 * total}

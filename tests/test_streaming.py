@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import assert_same_rows
 from strata.plans.silver import silver_customers
-from strata.session import SNAPSHOT_AS_OF
+from conftest import AS_OF
 from strata.sources.extracts import ExtractBatch, with_file_info
 from strata.sources.tables import read_table
 from strata.streaming import extracts as S
@@ -53,7 +53,7 @@ def test_daily_totals_equal_batch_totals(spark):
 def test_customer_upserts_equal_cleaning_all_lines(spark):
     lines, root = arrive_in_two_parts(spark, lambda l, r, n: S.stream_customer_upserts(spark, l, r, files_per_batch=n))
     parsed = ExtractBatch(lines).typed_rows("cust_info")
-    expected = silver_customers(parsed, SNAPSHOT_AS_OF)
+    expected = silver_customers(parsed, AS_OF)
     assert_same_rows(S.current_customers(spark, root).collect(), expected.collect())
 
 
@@ -74,5 +74,5 @@ def test_older_customer_record_never_replaces_newer(spark):
     got = {r["cst_id"]: (r["cst_lastname"], r["cst_create_date"]) for r in S.current_customers(spark, root).collect()}
     import datetime as dt
     assert got == {1: ("New", dt.date(2020, 1, 1)), 2: ("Dated", dt.date(2018, 1, 1)), 3: ("Only", dt.date(2021, 5, 5))}
-    expected = silver_customers(ExtractBatch(lines).typed_rows("cust_info"), SNAPSHOT_AS_OF)
+    expected = silver_customers(ExtractBatch(lines).typed_rows("cust_info"), AS_OF)
     assert_same_rows(S.current_customers(spark, root).collect(), expected.collect())
