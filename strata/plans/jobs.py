@@ -13,18 +13,19 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, pipeline, quality, reports
+from strata.plans import gold, pipeline, product_history, quality, reports
 from strata.plans.warehouse import Warehouse
+from strata.schemas import SILVER
 from strata.sources.extracts import ExtractBatch
 from strata.sources.files import read_extract_files
 from strata.sources.storage import TableStore
-from strata.sources.tables import read_raw_tables, read_table
+from strata.sources.tables import conform, read_raw_tables, read_table
 
 AsOf = _dt.datetime | str | None
 
 
 def _store_silver(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    return TableStore(spark).replace("silver", table, df)
+    return TableStore(spark).replace("silver", table, conform(df, SILVER[table]))
 
 
 # Cleaned layer -----------------------------------------------------------------
@@ -287,6 +288,29 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str, as_of: AsOf = No
     return reports.heavy_hitter_products(Warehouse(spark, source_dir, as_of).silver_sales)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.products_bought_together(Warehouse(spark, source_dir, as_of).silver_sales)
+
+
+def forecast_category_sales(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                            first_month: _dt.date | None = None) -> DataFrame:
+    """Monthly sales forecast per category; by default for the year before the run, so that it can be held against actual sales."""
+    w = Warehouse(spark, source_dir, as_of)
+    return reports.forecast_category_sales(w.fact_sales, w.dim_products, first_month or _dt.date(w.as_of.year - 1, w.as_of.month, 1))
+
+
+def fact_sales_at_order_date(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    w = Warehouse(spark, source_dir, as_of)
+    return product_history.fact_sales_at_order_date(
+        w.silver_sales, product_history.product_versions(w.raw_table("crm_prd_info")))
+
+
+def report_product_cost_changes(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    w = Warehouse(spark, source_dir, as_of)
+    return product_history.report_product_cost_changes(
+        product_history.product_versions(w.raw_table("crm_prd_info")), w.silver_sales)
+
+
 # Raw extract files -------------------------------------------------------------
 
 def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,6 +361,11 @@ def build_gold(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Data
     return pipeline.build_gold(spark, Warehouse(spark, source_dir, as_of))
 
 
+def warehouse_catalogue(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store cleaned tables and star schema for later sessions, and list every stored column."""
+    return pipeline.store_warehouse(spark, Warehouse(spark, source_dir, as_of))
+
+
 def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Offending-row count of every data-quality check."""
     return pipeline.quality_report(Warehouse(spark, source_dir, as_of))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import quality
 from strata.plans.warehouse import Warehouse
-from strata.schemas import EXTRACT_KINDS
+from strata.schemas import EXTRACT_KINDS, GOLD, SILVER
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import TableStore
 
@@ -78,6 +78,44 @@ def build_gold(spark: SparkSession, warehouse: Warehouse, store: TableStore | No
     return spark.createDataFrame([(t, counts[t]) for t in tables], "table_name string, row_count bigint")
 
 
+def open_warehouse(spark: SparkSession, store: TableStore | None = None, as_of=None) -> Warehouse:
+    """The stored cleaned tables and star schema, for reports that need no raw tables.
+
+    Also makes the tables known to SQL as ``silver.<table>`` and ``gold.<table>``.
+    """
+    store = store or TableStore(spark)
+    w = stored_warehouse(spark, store, {}, as_of)
+    w.adopt({name: store.read("gold", name) for name in GOLD})
+    for layer, tables in (("silver", SILVER), ("gold", GOLD)):
+        store.publish(layer, list(tables))
+    return w
+
+
+def catalogue(store: TableStore) -> DataFrame:
+    """Every column of the stored cleaned tables and star schema: position, type, rows and NULLs."""
+    found = None
+    for layer, tables in (("silver", SILVER), ("gold", GOLD)):
+        for table in tables:
+            df = store.read(layer, table)
+            counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.struct(*[F.count(c).alias(c) for c in df.columns]).alias("filled"))
+            columns = F.array(*[
+                F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("position"), F.lit(type_name).alias("data_type"),
+                         F.col("row_count"), (F.col("row_count") - F.col("filled")[name]).alias("nulls"))
+                for i, (name, type_name) in enumerate(df.dtypes, 1)])
+            rows = counts.select(F.lit(layer).alias("schema_name"), F.lit(table).alias("table_name"), F.inline(columns))
+            found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def store_warehouse(spark: SparkSession, warehouse: Warehouse, store: TableStore | None = None) -> DataFrame:
+    """Store the cleaned tables and the star schema built from them, and return their :func:`catalogue`."""
+    store = store or TableStore(spark)
+    store.replace_all("silver", warehouse.silver_tables())
+    build_gold(spark, stored_warehouse(spark, store, {}, warehouse.as_of), store)
+    open_warehouse(spark, store, warehouse.as_of)
+    return catalogue(store)
+
+
 CHECKS = [
     "check_customer_pk", "check_customer_key_spaces", "check_product_pk", "check_product_name_spaces",
     "check_product_cost", "check_product_date_order", "check_raw_due_date", "check_sales_date_order",

@@ -7,6 +7,8 @@ the products of one category), never over raw fact rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from strata.functions.text import fold
 from strata.operators.joins import bounded_broadcast
 from strata.operators.sequence import rank_in_group
 from strata.operators.sketches import approx_distinct, approx_quantiles, frequent_values
+from strata.session import reliable_checkpoint
 
 
 def _month(c: str):
@@ -313,6 +316,50 @@ def report_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
                     (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share")))
 
 
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products found in one order: orders with both and with each, and ``lift``,
+    how much more often they meet than if customers chose at random.
+
+    Every pair within an order is part of the result, and pairs are counted before
+    they are shuffled.  Orders with very many products are split by adaptive execution.
+    """
+    items = reliable_checkpoint(
+        sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+        .select("sls_ord_num", fold("sls_prd_key").alias("product")).distinct())
+    all_orders = items.select("sls_ord_num").distinct().count()
+    a, b = (items.select("sls_ord_num", F.col("product").alias(f"product_{side}")) for side in "ab")
+    pairs = (a.join(b, "sls_ord_num").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in "ab":
+        orders = items.groupBy(F.col("product").alias(f"product_{side}")).agg(F.count(F.lit(1)).alias(f"orders_{side}"))
+        pairs = pairs.join(bounded_broadcast(orders), f"product_{side}")
+    lift = F.col("orders_together") * F.lit(float(all_orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def forecast_category_sales(fact: DataFrame, products: DataFrame, first_month: _dt.date, history_months: int = 48) -> DataFrame:
+    """Expected sales per category for the twelve months from ``first_month``, from sales ordered before it.
+
+    A straight line is fitted to each category's monthly sales of the last
+    ``history_months`` (months without sales count as zero, but not those before
+    the first sale).  Under two years of history tell no trend, so their mean is used.
+    """
+    prod = bounded_broadcast(products.select(F.col("product_key").alias("p_key"), F.trim("category").alias("category")))
+    month = F.months_between(_month("order_date"), F.lit(first_month)).cast("int")  # -1 is the last month known
+    monthly = (fact.where(F.col("order_date") < F.lit(first_month)).join(prod, fact["product_key"] == prod["p_key"], "left")
+               .groupBy("category", month.alias("t")).agg(F.coalesce(F.sum("sales_amount").cast("double"), F.lit(0.0)).alias("sales")))
+    recent = F.when(F.col("t") >= -history_months, F.col("sales")).otherwise(0.0)
+    sums = monthly.groupBy("category").agg(F.least(-F.min("t"), F.lit(history_months)).alias("n"),
+                                           F.sum(recent).alias("y"), F.sum(recent * F.col("t")).alias("ty"))
+    # Least squares over t = -n .. -1, whose mean and squares are known.
+    n, middle, level = F.col("n"), -(F.col("n") + 1) / 2, F.col("y") / F.col("n")
+    slope = F.when(n >= 24, (F.col("ty") - middle * F.col("y")) / (n * (n * n - 1) / 12)).otherwise(0.0)
+    ahead = sums.select("category", level.alias("level"), slope.alias("slope"), middle.alias("middle"),
+                        F.explode(F.sequence(F.lit(0), F.lit(11))).alias("t"))
+    return ahead.select("category", F.add_months(F.lit(first_month), F.col("t")).alias("month"),
+                        F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.col("t") - F.col("middle"))).alias("forecast"))
+
+
 def report_late_extract_lines(batch, days: int = 14) -> DataFrame:
     """Per accepted sales extract file: lines loaded, lines whose order date is more
     than ``days`` days before the file date, and the largest such delay in days.

@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
+from strata.schemas import GOLD, SILVER
 from strata.session import resolve_as_of, run_concurrently
-from strata.sources.tables import read_raw, read_raw_tables
+from strata.sources.tables import conform, read_raw, read_raw_tables
 
 
 class Warehouse:
@@ -71,8 +72,8 @@ class Warehouse:
         return silver.silver_categories(self.raw_table("erp_px_cat_g1v2"), self.as_of)
 
     def silver_tables(self) -> dict[str, DataFrame]:
-        """Cleaned tables by the raw table they come from."""
-        return {
+        """Cleaned tables with their declared types, by the raw table they come from."""
+        tables = {
             "crm_cust_info": self.silver_customers,
             "crm_prd_info": self.silver_products,
             "crm_sales_details": self.silver_sales,
@@ -80,6 +81,7 @@ class Warehouse:
             "erp_loc_a101": self.silver_locations,
             "erp_px_cat_g1v2": self.silver_categories,
         }
+        return {name: conform(df, SILVER[name]) for name, df in tables.items()}
 
     # Star schema
     @cached_property
@@ -100,5 +102,6 @@ class Warehouse:
         return gold.fact_sales(self.silver_sales, self.dim_products, self.dim_customers)
 
     def gold_tables(self) -> dict[str, DataFrame]:
-        return {"dim_customers": self.dim_customers, "dim_products": self.dim_products,
-                "fact_sales": self.fact_sales}
+        """The star schema with its declared types."""
+        self.build_dimensions()
+        return {name: conform(getattr(self, name), schema) for name, schema in GOLD.items()}

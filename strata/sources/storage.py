@@ -84,10 +84,19 @@ class TableStore:
         self._finish(layer, version, list(tables))
         return counts
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def _newest(self, layer: str, table: str) -> str:
         versions = [version for version, tables in self._loads(layer) if table in tables]
         if not versions:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        df = self.spark.read.parquet(f"{self.path(layer, table)}/{versions[-1]}")
+        return f"{self.path(layer, table)}/{versions[-1]}"
+
+    def publish(self, layer: str, tables: list[str]) -> None:
+        """Name the newest versions ``<layer>.<table>`` in the session's catalogue, which keeps them if it is a lasting one."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        for table in tables:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT * FROM parquet.`{self._newest(layer, table)}`")
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        df = self.spark.read.parquet(self._newest(layer, table))
         df.createOrReplaceTempView(f"{layer}_{table}")
         return df
