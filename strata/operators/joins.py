@@ -26,13 +26,10 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
 
 
-def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-              broadcast_right: bool = False) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """Left outer join on ``left_key == right_key``; the key columns are not kept."""
     lk, rk = "__strata_lk", "__strata_rk"
     r = right.withColumn(rk, right_key)
-    if broadcast_right:
-        r = F.broadcast(r)
     return left.withColumn(lk, left_key).join(r, F.col(lk) == F.col(rk), "left").drop(lk, rk)
 
 

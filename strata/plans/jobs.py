@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import gold, pipeline, product_history, quality, reports
 from strata.plans.warehouse import Warehouse
 from strata.schemas import SILVER
-from strata.sources.extracts import ExtractBatch
+from strata.sources.extracts import ExtractBatch, checked_lines, file_audit
 from strata.sources.files import read_extract_files
 from strata.sources.storage import TableStore
 from strata.sources.tables import conform, read_raw_tables, read_table
@@ -330,23 +330,23 @@ def load_bronze_files(spark: SparkSession, extract_root: str, as_of: AsOf = None
 
 def parse_sales_extract(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Typed order lines of every sales extract file within the bad-line limit."""
-    return ExtractBatch(_extract_lines(spark, source_dir)).typed_rows("sales_details", with_position=True)
+    return ExtractBatch(_extract_lines(spark, source_dir), kinds=["sales_details"]).typed_rows("sales_details", with_position=True)
 
 
 def reject_extract_lines(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Write and return the quarantine list of unparseable extract lines."""
-    rejected = ExtractBatch(_extract_lines(spark, source_dir)).rejected_lines()
-    return TableStore(spark).replace("bronze", pipeline.QUARANTINE_TABLE, rejected)
+    with ExtractBatch(_extract_lines(spark, source_dir)) as batch:
+        return TableStore(spark).replace("bronze", pipeline.QUARANTINE_TABLE, batch.rejected_lines())
 
 
 def report_late_extract_lines(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per accepted sales extract file: lines, lines more than two weeks late, largest delay."""
-    return reports.report_late_extract_lines(ExtractBatch(_extract_lines(spark, source_dir)))
+    return reports.report_late_extract_lines(ExtractBatch(_extract_lines(spark, source_dir), kinds=["sales_details"]))
 
 
 def extract_file_audit(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per extract file: kind, date, data lines, bad lines and whether it was accepted."""
-    return ExtractBatch(_extract_lines(spark, source_dir)).audit
+    return file_audit(checked_lines(_extract_lines(spark, source_dir)))
 
 
 # Loads -------------------------------------------------------------------------

@@ -41,7 +41,7 @@ def load_bronze(spark: SparkSession, extract_lines: DataFrame, store: TableStore
     Returns per raw table: ``files, row_count, rejected, failed_files``.
     """
     store = store or TableStore(spark)
-    with ExtractBatch(extract_lines, persist=True) as batch:
+    with ExtractBatch(extract_lines) as batch:
         tables = {table: batch.typed_rows(kind) for kind, table in EXTRACT_KINDS.items()}
         tables[QUARANTINE_TABLE] = batch.rejected_lines()
         store.replace_all("bronze", tables)

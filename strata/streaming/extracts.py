@@ -30,7 +30,7 @@ from strata.operators.dedup import latest_record
 from strata.plans.silver import silver_customers
 from strata.schemas import EXTRACT_KINDS, EXTRACT_LINES, RAW
 from strata.session import resolve_as_of, warehouse_root
-from strata.sources.extracts import ExtractBatch
+from strata.sources.extracts import ExtractBatch, load_report
 from strata.sources.storage import _fs
 
 LEDGER = "_loaded_files"
@@ -82,22 +82,14 @@ def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
-def _new_files(batch: ExtractBatch, tables: StreamTables, batch_id: int) -> DataFrame:
-    """Audit rows of files in this batch that no earlier batch loaded."""
-    loaded = tables.read(LEDGER, "file_name string", before=batch_id).select(F.col("file_name").alias("seen"))
-    return batch.audit.join(loaded, batch.audit["file_name"] == loaded["seen"], "left_anti")
+def _new_files(lines: DataFrame, tables: StreamTables, batch_id: int, kinds: list[str] | None = None) -> ExtractBatch:
+    """The files in this batch that no earlier batch loaded.  A file delivered twice in one batch counts once."""
+    return ExtractBatch(lines.dropDuplicates(["file_name", "line_no"]), kinds=kinds,
+                        loaded=tables.read(LEDGER, "file_name string", before=batch_id))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    def persisted(batch_df: DataFrame, batch_id: int) -> None:
-        # A file delivered twice in one batch counts once.
-        batch_df = batch_df.dropDuplicates(["file_name", "line_no"]).persist()
-        try:
-            handler(batch_df, batch_id)
-        finally:
-            batch_df.unpersist()
-
-    writer = stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -123,20 +115,11 @@ def ingest_extracts(spark: SparkSession, landing_dir: str, root: str | None = No
     tables = StreamTables(spark, root + "/tables")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = ExtractBatch(batch_df)
-        fresh = _new_files(batch, tables, batch_id).cache()
-        keep = fresh.where("accepted").select(F.col("file_name").alias("keep_file"))
-        for kind, table in EXTRACT_KINDS.items():
-            rows = batch.typed_rows(kind, with_position=True)
-            rows = rows.join(F.broadcast(keep), rows["file_name"] == keep["keep_file"], "left_semi")
-            tables.write_batch(table, rows, batch_id)
-        new_names = fresh.select(F.col("file_name").alias("new_file"))
-        rejected = batch.rejected_lines()
-        tables.write_batch("rejected_extract_lines",
-                           rejected.join(F.broadcast(new_names), rejected["file_name"] == new_names["new_file"],
-                                         "left_semi"), batch_id)
-        tables.write_batch(LEDGER, fresh, batch_id)
-        fresh.unpersist()
+        with _new_files(batch_df, tables, batch_id) as batch:
+            for kind, table in EXTRACT_KINDS.items():
+                tables.write_batch(table, batch.typed_rows(kind, with_position=True), batch_id)
+            tables.write_batch("rejected_extract_lines", batch.rejected_lines(), batch_id)
+            tables.write_batch(LEDGER, batch.audit, batch_id)
 
     return _run(extract_stream(spark, landing_dir, files_per_batch), handle, root + "/checkpoint", available_now)
 
@@ -147,15 +130,7 @@ def ingested_report(spark: SparkSession, root: str | None = None) -> DataFrame:
     root = _stream_root(spark, "ingest_extracts", root)
     ledger = StreamTables(spark, root + "/tables").read(
         LEDGER, "file_name string, kind string, file_date date, data_lines bigint, bad_lines bigint, accepted boolean")
-    kinds = spark.createDataFrame(list(EXTRACT_KINDS.items()), "kind string, table_name string")
-    per_kind = ledger.groupBy(F.col("kind").alias("l_kind")).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum(F.when(F.col("accepted"), F.col("data_lines") - F.col("bad_lines")).otherwise(0)).alias("row_count"),
-        F.sum(F.when(F.col("accepted"), F.col("bad_lines")).otherwise(0)).alias("rejected"),
-        F.count_if(~F.col("accepted")).alias("failed_files"))
-    return (kinds.join(per_kind, kinds["kind"] == per_kind["l_kind"], "left")
-            .select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                    for c in ("files", "row_count", "rejected", "failed_files")]))
+    return load_report(ledger)
 
 
 def ingested_table(spark: SparkSession, table: str, root: str | None = None) -> DataFrame:
@@ -175,32 +150,26 @@ def stream_daily_sales(spark: SparkSession, landing_dir: str, root: str | None =
     tables = StreamTables(spark, root + "/tables")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = ExtractBatch(batch_df.where(F.col("file_name").contains("sales_details")))
-        fresh = _new_files(batch, tables, batch_id).cache()
-        keep = fresh.where("accepted").select(F.col("file_name").alias("keep_file"))
-        rows = batch.typed_rows("sales_details", with_position=True)
-        rows = (rows.join(F.broadcast(keep), rows["file_name"] == keep["keep_file"], "left_semi")
-                .select(int_to_date("sls_order_dt", strict=False).alias("order_date"), "sls_ord_num", "sls_sales")
-                .where(F.col("order_date").isNotNull())
-                .cache())
-        pairs = rows.where(F.col("sls_ord_num").isNotNull()).select("order_date", "sls_ord_num").distinct()
-        # Earlier pairs are stored by order date: read only the dates this batch
-        # touches (at most one per calendar day), so the work follows the batch.
-        days = [r[0] for r in pairs.select("order_date").distinct().collect()]
-        earlier = (tables.read("order_pairs", "sls_ord_num string, order_date date", before=batch_id)
-                   .where(F.col("order_date").isin(days)))
-        new_pairs = pairs.join(earlier.select("order_date", "sls_ord_num"), ["order_date", "sls_ord_num"],
-                               "left_anti")
-        tables.write_batch("order_pairs", new_pairs, batch_id, partition_by="order_date")
-        new_orders = new_pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
-        deltas = (rows.groupBy("order_date")
-                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
-                  .join(new_orders, "order_date", "left")
-                  .select("order_date", "lines", F.coalesce("orders", F.lit(0)).alias("orders"), "sales"))
-        tables.write_batch("deltas", deltas, batch_id)
-        tables.write_batch(LEDGER, fresh, batch_id)
-        rows.unpersist()
-        fresh.unpersist()
+        with _new_files(batch_df, tables, batch_id, ["sales_details"]) as batch:
+            rows = (batch.typed_rows("sales_details")
+                    .select(int_to_date("sls_order_dt", strict=False).alias("order_date"), "sls_ord_num", "sls_sales")
+                    .where(F.col("order_date").isNotNull()))
+            pairs = rows.where(F.col("sls_ord_num").isNotNull()).select("order_date", "sls_ord_num").distinct()
+            # Earlier pairs are stored by order date: read only the dates this batch
+            # touches (at most one per calendar day), so the work follows the batch.
+            days = [r[0] for r in pairs.select("order_date").distinct().collect()]
+            earlier = (tables.read("order_pairs", "sls_ord_num string, order_date date", before=batch_id)
+                       .where(F.col("order_date").isin(days)))
+            new_pairs = pairs.join(earlier.select("order_date", "sls_ord_num"), ["order_date", "sls_ord_num"],
+                                   "left_anti")
+            tables.write_batch("order_pairs", new_pairs, batch_id, partition_by="order_date")
+            new_orders = new_pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
+            deltas = (rows.groupBy("order_date")
+                      .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales"))
+                      .join(new_orders, "order_date", "left")
+                      .select("order_date", "lines", F.coalesce("orders", F.lit(0)).alias("orders"), "sales"))
+            tables.write_batch("deltas", deltas, batch_id)
+            tables.write_batch(LEDGER, batch.audit, batch_id)
         daily_sales_totals(spark, root).write.mode("overwrite").parquet(root + "/daily_totals")
 
     return _run(extract_stream(spark, landing_dir, files_per_batch), handle, root + "/checkpoint", available_now)
@@ -244,20 +213,14 @@ def stream_customer_upserts(spark: SparkSession, landing_dir: str, root: str | N
     tables = StreamTables(spark, root + "/tables")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch = ExtractBatch(batch_df.where(F.col("file_name").contains("cust_info")))
-        fresh = _new_files(batch, tables, batch_id).cache()
-        keep = fresh.where("accepted").select(F.col("file_name").alias("keep_file"))
-        rows = batch.typed_rows("cust_info", with_position=True)
-        rows = (rows.join(F.broadcast(keep), rows["file_name"] == keep["keep_file"], "left_semi")
-                .drop("file_name", "line_no").where(F.col("cst_id").isNotNull())
-                .withColumn("bucket", _bucket(buckets)))
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if touched:
-            old = _customer_state(tables, before=batch_id).where(F.col("bucket").isin(touched))
-            merged = latest_record(old.unionByName(rows), ["cst_id"], ["cst_create_date"])
-            tables.write_batch(CUSTOMER_STATE, merged.withColumn("bucket", _bucket(buckets)), batch_id, partition_by="bucket")
-        tables.write_batch(LEDGER, fresh, batch_id)
-        fresh.unpersist()
+        with _new_files(batch_df, tables, batch_id, ["cust_info"]) as batch:
+            rows = batch.typed_rows("cust_info").where(F.col("cst_id").isNotNull()).withColumn("bucket", _bucket(buckets))
+            touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+            if touched:
+                old = _customer_state(tables, before=batch_id).where(F.col("bucket").isin(touched))
+                merged = latest_record(old.unionByName(rows), ["cst_id"], ["cst_create_date"])
+                tables.write_batch(CUSTOMER_STATE, merged.withColumn("bucket", _bucket(buckets)), batch_id, partition_by="bucket")
+            tables.write_batch(LEDGER, batch.audit, batch_id)
 
     return _run(extract_stream(spark, landing_dir, files_per_batch), handle, root + "/checkpoint", available_now)
 
