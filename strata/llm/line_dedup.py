@@ -128,8 +128,9 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
     """The documents without their repeated lines; those with no other line that has a word are dropped."""
-    removed = repeated_lines(documents, max_edits).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i)), "\n")
-    cut = documents.join(removed.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left))
-    return cut.where(F.col("removed").isNull() | (F.btrim("text", F.lit(SPACES)) != "")).select(*documents.columns)
+    removed, of = F.col("__removed_lines"), F.col("__removed_from")
+    repeated = repeated_lines(documents, max_edits).groupBy(F.col("doc_id").alias("__removed_from")).agg(
+        F.collect_set("line_no").alias("__removed_lines"))
+    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    cut = documents.join(repeated, F.col("doc_id") == of, "left").withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(left))
+    return cut.where(removed.isNull() | (F.btrim("text", F.lit(SPACES)) != "")).select(*documents.columns)
