@@ -16,7 +16,7 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, source_dir: s
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one, and documents made of nothing else."""
-    return line_dedup.drop_repeated_lines(documents, max_edits=2)
+    return line_dedup.drop_repeated_lines(documents)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, source_dir: str) -> DataFrame:

@@ -1,16 +1,21 @@
 """Lines that repeat, or nearly repeat, an earlier line of any document.
 
-Lines are near duplicates when at most ``max_edits`` characters were inserted, deleted
-or replaced.  Cut into ``max_edits + 1`` segments, a line must then contain one of the
-other's segments unchanged.  Each line is indexed by its own segments and probes
-with the substrings that could match a segment of a line at most as long
+The longer a line, the more edits a near duplicate may have.  Long lines are
+compared by words, so that a replaced word is one edit however long it is; lines of
+few words are compared by characters, and the shortest ones only match when equal.
+
+Cut into one segment more than there may be edits, a line must contain one of its near
+duplicate's segments unchanged.  Each line is indexed by its own segments and probes
+with the pieces that could match a segment of a line at most as long
 (Li, Deng, Wang and Feng, Pass-Join, 2011).  Lines that meet are compared by an
 edit automaton that keeps, for each number of edits, one bit per diagonal of the
-band that ``max_edits`` allows.
+band that the edits allow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,13 @@ from strata.operators.joins import bounded_broadcast
 
 #: Lines of fewer words are never duplicates: headings and set phrases recur in good text.
 MIN_WORDS = 5
+#: From how many words on one edit is allowed, two, and so on; a word is inserted, deleted or replaced.
+WORD_CLASSES = (16, 32, 64, 128, 256, 512)
+#: The same in characters, for lines of fewer than :data:`FEW_WORDS` words.
+CHARACTER_CLASSES = (25, 50)
+FEW_WORDS = WORD_CLASSES[0] + 2
+#: A word, or each character of what is too long for one, as in scripts without spaces.
+_WORD = r"[^\x20\x09-\x0D]{1,20}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 _STEPS = [1 << p for p in range(20, -1, -1)]
 
 
@@ -30,18 +42,47 @@ def text_lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(rf"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}[^\x20\x09-\x0D]"))
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Hashed (length, segment number, substring) keys; ``own`` marks the line's own segments."""
-    n, parts, keys = F.length(line), max_edits + 1, []
-    for shorter in range(parts):  # the other line's length is n - shorter
-        length = n - shorter
-        for i in range(parts):
-            begin, end = F.floor(length * i / parts).cast("int"), F.floor(length * (i + 1) / parts).cast("int")
-            for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
-                keys.append(F.struct(
-                    F.xxhash64(length, F.lit(i), F.substr(line, begin + (1 + shift), end - begin)).alias("key"),
-                    F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
+def line_words(line: Column) -> Column:
+    """The words of a line; of a run of more than 20 characters, all but the last 20 are words of their own."""
+    return F.regexp_extract_all(line, F.lit(_WORD), F.lit(0))
+
+
+def _probes(edits: int) -> list[tuple[int, int, int, int]]:
+    """(edits, how much shorter the other line is, segment, shift) of all pieces to look for."""
+    return [(edits, shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1)
+            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+
+
+def segment_keys(parts: Column, classes: tuple[int, ...]) -> Column:
+    """Hashed (length, segment number, piece) keys of an array of words or characters; ``own`` marks its own segments.
+
+    The shorter line of a pair decides how many edits are allowed, so a line that is
+    hardly long enough for its class also probes with the segments of the class below.
+    """
+    tables = ", ".join("array({})".format(", ".join(f"array({a}, {b}, {c}, {d})" for a, b, c, d in _probes(edits)))
+                       for edits in range(len(classes) + 1))
+
+    def keys(line: Column) -> Column:
+        n, edits, least = line["n"], line["edits"], line["least"]
+
+        def key(probe: Column) -> Column:
+            length, segment = n - probe[1], probe[2]
+            begin, end = (F.floor(length * i / (probe[0] + 1)).cast("int") for i in (segment, segment + 1))
+            return F.struct(F.xxhash64(F.lit(len(classes)), length, segment, F.slice(parts, begin + probe[3] + 1, end - begin)).alias("key"),
+                            ((probe[1] == 0) & (probe[3] == 0)).alias("own"))
+
+        probes = F.concat(F.get(F.expr(f"array({tables})"), edits), F.get(F.expr(f"array({tables})"), edits - 1))
+        return F.transform(F.filter(probes, lambda p: (p[0] > 0) & ((p[0] == edits) == (n - p[1] >= least))), key)
+
+    n = F.size(parts)
+    edits = _allowed(n, classes)
+    return F.when(n >= classes[0], bind(F.struct(n.alias("n"), edits.alias("edits"), F.get(
+        F.array(*map(F.lit, classes)), edits - 1).alias("least")), keys))
+
+
+def _allowed(length: Column, classes: tuple[int, ...]) -> Column:
+    """How many edits a length allows."""
+    return sum((F.when(length >= least, 1).otherwise(0) for least in classes), F.lit(0))
 
 
 def _common_start(a: Column, b: Column) -> Column:
@@ -96,20 +137,59 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     return (F.abs(F.length(a) - F.length(b)) <= max_edits) & bind(_common_start(a, b), compare)
 
 
-def line_links(documents: DataFrame, max_edits: int) -> DataFrame:
-    """``a``, ``b``: hashes of different lines within ``max_edits`` of each other."""
-    keyed = text_lines(documents).select("line", F.xxhash64("line").alias("id"),
-                                         F.explode(segment_keys(F.col("line"), max_edits)).alias("at")).select("line", "id", "at.*")
-    shared = saved(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key"))
-    met = saved(keyed.join(bounded_broadcast(shared), "key", "left_semi").dropDuplicates(["key", "id"]))
-    a, b = met.where("own").alias("a"), met.alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id"))
-                   & (~F.col("b.own") | (F.col("a.id") < F.col("b.id")))
-                   & within_edits(F.col("a.line"), F.col("b.line"), max_edits))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+def nearly_equal(a: Column, b: Column) -> Column:
+    """Whether two different lines are near duplicates."""
+    def by_class(length: Column, classes: tuple[int, ...], close: Callable[[int], Column]) -> Column:
+        found = F.when(length < classes[0], False)
+        for edits, end in enumerate(classes[1:], 1):
+            found = found.when(length < end, close(edits))
+        return found.otherwise(close(len(classes)))
 
+    def compare(words: Column) -> Column:
+        x, y = words["a"], words["b"]
+        few = F.greatest(F.size(x), F.size(y)) < FEW_WORDS
+        return (few & by_class(F.least(F.length(a), F.length(b)), CHARACTER_CLASSES, lambda edits: within_edits(a, b, edits))) | by_class(
+            F.least(F.size(x), F.size(y)), WORD_CLASSES,
+            # An edit takes away at most one word that the other line lacks; counting those spares most comparisons.
+            lambda edits: (F.abs(F.size(x) - F.size(y)) <= edits) & (F.size(F.array_except(x, y)) <= edits) & _automaton(x, y, edits))
 
-def repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
+    return bind(F.struct(line_words(a).alias("a"), line_words(b).alias("b")), compare)
+
+
+def line_links(documents: DataFrame) -> DataFrame:
+    """``a``, ``b``: hashes of lines that are near duplicates, enough of them to connect each class.
+
+    Lines with a common key are first compared with one of them; only those that
+    this leaves in different classes are compared with each other.
+    """
+    texts = saved(text_lines(documents).select(F.xxhash64("line").alias("id"), "line").distinct())
+    words = texts.select("id", "line", line_words(F.col("line")).alias("words"))
+    by_character = F.when(F.size("words") < FEW_WORDS, segment_keys(F.split("line", ""), CHARACTER_CLASSES))
+    none = F.array().cast("array<struct<key:bigint,own:boolean>>")
+    keyed = words.select("id", F.explode(F.concat(F.coalesce(by_character, none), F.coalesce(
+        segment_keys(F.col("words"), WORD_CLASSES), none))).alias("at")).select("id", "at.*")
+    shared = saved(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.when(F.col("own"), F.col("id"))).alias("hub"))
+                   .where("low < high and hub is not null").select("key", "hub"))
+    met = saved(keyed.join(bounded_broadcast(shared), "key").dropDuplicates(["key", "id"]))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return saved(pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+                     .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+                     .where(nearly_equal(F.col("line_a"), F.col("line_b"))).select("a", "b"))
+
+    links = close(met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    grouped = components(links)
+    classes = met.join(bounded_broadcast(grouped), met["id"] == grouped["node"], "left").select(
+        "key", "id", "own", F.coalesce("component", "id").alias("class"))
+    apart = saved(classes.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key"))
+    left = saved(classes.join(bounded_broadcast(apart), "key", "left_semi"))
+    a, b = left.where("own").alias("a"), left.alias("b")
+    return links.union(close(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.class") != F.col("b.class")))
+                             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))))
+
+
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``first_doc_id``, ``first_line_no``: each line with an equal or
     nearly equal one earlier (by ``doc_id``, then line), and the first line of its class.
 
@@ -117,7 +197,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
     documents without an id are left out.
     """
     lines = saved(text_lines(documents).select("doc_id", "line_no", F.xxhash64("line").alias("id")))
-    grouped = components(line_links(documents, max_edits))
+    grouped = components(line_links(documents))
     classes = lines.join(bounded_broadcast(grouped), lines["id"] == grouped["node"], "left").select(
         "doc_id", "line_no", F.coalesce("component", "id").alias("class"))
     place = F.struct("doc_id", "line_no")
@@ -126,10 +206,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
             .select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without their repeated lines; those with no other line that has a word are dropped."""
     removed, of = F.col("__removed_lines"), F.col("__removed_from")
-    repeated = repeated_lines(documents, max_edits).groupBy(F.col("doc_id").alias("__removed_from")).agg(
+    repeated = repeated_lines(documents).groupBy(F.col("doc_id").alias("__removed_from")).agg(
         F.collect_set("line_no").alias("__removed_lines"))
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
     cut = documents.join(repeated, F.col("doc_id") == of, "left").withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(left))

@@ -45,8 +45,8 @@ def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines that repeat an earlier line with at most two edits."""
-    return line_dedup.repeated_lines(table(spark, source_dir, "documents"), max_edits=2)
+    """Lines that repeat or nearly repeat an earlier line."""
+    return line_dedup.repeated_lines(table(spark, source_dir, "documents"))
 
 
 def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,24 +91,62 @@ def test_edit_automaton(spark, most):
     assert [(r.a, r.b) for r in found if r.close != (edits(r.a, r.b) <= most)] == []
 
 
-def test_repeated_lines(documents):
-    rng = random.Random(2)
-    base = [prose(rng, 8) for _ in range(6)]
-    texts = ["\n".join(base), base[0] + "x\n\nshort line\n" + base[1][1:], base[0] + "xyz\nshort line\n" + prose(rng, 9), base[2], base[2]]
-    rows = [(i, t) for i, t in enumerate(texts)] + ODD
+def line_words(line):
+    return [w for run in WORD.findall(line) for w in (*run[:-20], run[-20:])]
+
+
+def allowed(n, classes):
+    return sum(n >= least for least in classes)
+
+
+def near(a, b):
+    x, y = line_words(a), line_words(b)
+    few = max(len(x), len(y)) < line_dedup.FEW_WORDS
+    return (few and edits(a, b) <= allowed(min(len(a), len(b)), line_dedup.CHARACTER_CLASSES)
+            or edits(x, y) <= allowed(min(len(x), len(y)), line_dedup.WORD_CLASSES))
+
+
+def repeats(rows):
+    """What repeated_lines must return, by comparing all lines with each other."""
     lines = [(i, n, l) for i, t in rows if i is not None for n, l in enumerate((t or "").split("\n")) if len(WORD.findall(l)) >= 5]
-    of = roots(sorted({l for *_, l in lines}), lambda a, b: edits(a, b) <= 2)
+    of = roots(sorted({l for *_, l in lines}), near)
     first, expected = {}, set()
     for i, n, line in sorted(lines):
         if of[line] in first:
             expected.add((i, n, *first[of[line]]))
         first.setdefault(of[line], (i, n))
+    return expected
+
+
+def test_repeated_lines(documents):
+    rng = random.Random(2)
+    base = [prose(rng, 14) for _ in range(6)]
+    texts = ["\n".join(base), base[0] + "x\n\nshort line\n" + base[1][1:], base[0] + "xyz\nshort line\n" + prose(rng, 9), base[2], base[2]]
+    rows = [(i, t) for i, t in enumerate(texts)] + ODD
     table = documents(*rows)
+    expected = repeats(rows)
     assert {tuple(r) for r in line_dedup.repeated_lines(table).collect()} == expected and len(expected) >= 5
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()}
     assert 3 not in left and 4 not in left and left[1] == "\nshort line" and left[0] == texts[0] and left[90] is None
 
 
+def test_longer_lines_may_differ_in_more_words(documents):
+    rng, rows = random.Random(12), []
+    for n in (15, 16, 17, 31, 32, 33, 34, 63, 65, 66, 130, 131, 300):
+        line = prose(rng, n).split()
+        rows.append(" ".join(line))
+        for changes in range(1, allowed(n, line_dedup.WORD_CLASSES) + 2):
+            for _ in range(3):
+                copy = list(line)
+                for _ in range(changes):
+                    at = rng.randrange(len(copy))
+                    copy[at:at + rng.randint(0, 1)] = rng.choice([["replacement"], ["another"], []])
+                rows.append(" ".join(copy))
+    rows = list(enumerate(rows + ["Table 3 of the annex", "Table 7 of the annex"]))
+    found = {tuple(r) for r in line_dedup.repeated_lines(documents(*rows)).collect()}
+    assert found == repeats(rows) and len(found) > 60 and not {r[0] for r in found} & {len(rows) - 2, len(rows) - 1}
+
+
 def test_contained_texts(documents, spark):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (5, 6, 12, 40, 59)] + [None, "two words"]
