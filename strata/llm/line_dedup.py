@@ -20,11 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.text import SPACES, bind, saved
+from strata.llm.text import HAS_WORD, SPACES, bind, saved
 from strata.operators.joins import bounded_broadcast
 
-#: Lines of fewer words are never duplicates: headings and set phrases recur in good text.
-MIN_WORDS = 5
 #: From how many words on one edit is allowed, two, and so on; a word is inserted, deleted or replaced.
 WORD_CLASSES = (16, 32, 64, 128, 256, 512)
 #: The same in characters, for lines of fewer than :data:`FEW_WORDS` words.
@@ -36,10 +34,10 @@ _STEPS = [1 << p for p in range(20, -1, -1)]
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line``: the lines with at least :data:`MIN_WORDS` words."""
+    """``doc_id``, ``line_no`` (from 0), ``line``: the lines that are not blank."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n", -1))
                                                          .alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(rf"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}[^\x20\x09-\x0D]"))
+    return lines.where(F.col("line").rlike(HAS_WORD))
 
 
 def line_words(line: Column) -> Column:
@@ -193,8 +191,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``first_doc_id``, ``first_line_no``: each line with an equal or
     nearly equal one earlier (by ``doc_id``, then line), and the first line of its class.
 
-    Classes follow chains of near duplicates.  Lines of fewer than five words and
-    documents without an id are left out.
+    Classes follow chains of near duplicates.  Blank lines and documents
+    without an id are left out.
     """
     lines = saved(text_lines(documents).select("doc_id", "line_no", F.xxhash64("line").alias("id")))
     grouped = components(line_links(documents))

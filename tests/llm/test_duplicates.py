@@ -108,7 +108,7 @@ def near(a, b):
 
 def repeats(rows):
     """What repeated_lines must return, by comparing all lines with each other."""
-    lines = [(i, n, l) for i, t in rows if i is not None for n, l in enumerate((t or "").split("\n")) if len(WORD.findall(l)) >= 5]
+    lines = [(i, n, l) for i, t in rows if i is not None for n, l in enumerate((t or "").split("\n")) if WORD.search(l)]
     of = roots(sorted({l for *_, l in lines}), near)
     first, expected = {}, set()
     for i, n, line in sorted(lines):
@@ -147,6 +147,12 @@ def test_longer_lines_may_differ_in_more_words(documents):
     assert found == repeats(rows) and len(found) > 60 and not {r[0] for r in found} & {len(rows) - 2, len(rows) - 1}
 
 
+def test_short_lines_and_lines_without_spaces_repeat(documents):
+    signs = "".join(chr(0x4E00 + 37 * i) for i in range(60))
+    rows = [(1, "All rights reserved.\n" + signs), (2, "All rights reserved.\n" + signs[:30] + "一" + signs[31:]), (3, "All rights deserved.\n\n \n")]
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents(*rows)).collect()} == {(2, 0, 1, 0), (2, 1, 1, 1)}
+
+
 def test_contained_texts(documents, spark):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (5, 6, 12, 40, 59)] + [None, "two words"]
