@@ -168,7 +168,7 @@ def line_links(documents: DataFrame) -> DataFrame:
         segment_keys(F.col("words"), WORD_CLASSES), none))).alias("at")).select("id", "at.*")
     shared = saved(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.when(F.col("own"), F.col("id"))).alias("hub"))
                    .where("low < high and hub is not null").select("key", "hub"))
-    met = saved(keyed.join(bounded_broadcast(shared), "key").dropDuplicates(["key", "id"]))
+    met = saved(keyed.join(bounded_broadcast(shared), "key").groupBy("key", "id").agg(F.max("own").alias("own"), F.min("hub").alias("hub")))
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

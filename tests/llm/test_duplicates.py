@@ -153,6 +153,16 @@ def test_short_lines_and_lines_without_spaces_repeat(documents):
     assert {tuple(r) for r in line_dedup.repeated_lines(documents(*rows)).collect()} == {(2, 0, 1, 0), (2, 1, 1, 1)}
 
 
+def test_lines_with_dot_leaders(documents):
+    rows = []
+    for i in range(40):
+        start, end = f"{chr(97 + i % 26) * 3}{i:02}{'qrstuvwxyz'[i % 10]} chapter {i:02}", f"{i * 7919:06} page {i * 37 % 100:02} {i:02}"
+        rows += [f"{start}{' .' * 3}{'.' * 40}{end}", f"X{start[1:]}{' .' * 3}{'.' * 40}{end[:-1]}X"]
+    rows = list(enumerate(rows))
+    found = {tuple(r) for r in line_dedup.repeated_lines(documents(*rows)).collect()}
+    assert found == repeats(rows) and {r[0] for r in found} >= set(range(1, 80, 2))
+
+
 def test_contained_texts(documents, spark):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (5, 6, 12, 40, 59)] + [None, "two words"]
