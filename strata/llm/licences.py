@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.containment import SHINGLE_WORDS, bin_load, contained, short_texts, sketch
 from strata.llm.text import saved, shingles, words
 from strata.operators.joins import bounded_broadcast
 
-#: Common notices, by SPDX identifier.
+#: Common notices and how the full texts begin, by SPDX identifier.  Where licences differ in a
+#: word or a version, the text is so short that it does not match without them.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-only", "under the GNU General Public License, version 3"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
@@ -22,12 +23,40 @@ TEMPLATES = [
             "subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                         "the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
+] + [
+    (licence, f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License")
+    for licence, name, version in [
+        ("GPL-2.0-or-later", "General Public License", "2"), ("GPL-3.0-or-later", "General Public License", "3"),
+        ("LGPL-2.1-or-later", "Lesser General Public License", "2.1"), ("LGPL-3.0-or-later", "Lesser General Public License", "3"),
+        ("AGPL-3.0-or-later", "Affero General Public License", "3")]
+] + [
+    ("GPL-2.0-only", "under the GNU General Public License, version 2"),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 ]
 
 
+def _plain(text: Column) -> Column:
+    """Letters and digits in lower case: comment marks, quotes and line wrapping do not matter."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+
+
 def templates(spark) -> DataFrame:
     """``licence``, ``template`` (number), ``text`` of the known notices."""
     return spark.createDataFrame([(name, i, text) for i, (name, text) in enumerate(TEMPLATES)],
@@ -41,13 +70,13 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     starting half a window after the one before, so every notice lies whole in one
     of them.  ``first_word`` (from 0) is where the window with the first match
     starts.  A match has at least 0.8 of the template's five-word shingles, in lower
-    case; the punctuation is part of the words.
+    case and without punctuation, which is not counted as words either.
     """
-    shorts = saved(short_texts(known, "template"))
+    shorts = saved(short_texts(known.withColumn("text", _plain(F.col("text"))), "template"))
     fewest, most = shorts.agg(F.min("shingles"), F.max("shingles")).first()
     half = (most or 1) + SHINGLE_WORDS
     hashes = shorts.select(shingles(F.split("shingle", " "), SHINGLE_WORDS)[0].alias("hash")).distinct()
-    named = documents.where("doc_id is not null").select("doc_id", words(F.lower(F.col("text"))).alias("words"))
+    named = documents.where("doc_id is not null").select("doc_id", words(_plain(F.col("text").cast("string"))).alias("words"))
 
     def starts(length):
         return F.explode(F.sequence(F.lit(0), F.greatest(length - half - 1, F.lit(0)), F.lit(half)))

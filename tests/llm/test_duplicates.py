@@ -184,5 +184,14 @@ def test_licence_notices(documents, spark):
     assert found >= {(i, i) for i in range(len(rows) - len(ODD))} and all(a == b or (a, b) == (5, 1) for a, b in found)
 
 
+def test_licence_notices_in_comments(documents, spark):
+    mit = next(text for name, text in licences.TEMPLATES if name == "MIT" and len(text) > 100).split()
+    wrapped = "/*\n" + "\n".join(" * " + " ".join(mit[i:i + 10]) for i in range(0, len(mit), 10)) + "\n */"
+    gpl = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License\n"
+           "# as published by the Free Software Foundation; either version 2\n# of the License, or (at your option) any later version.")
+    found = licences.find_licences(documents((1, wrapped), (2, gpl), (3, gpl.replace("GNU", "GNU Lesser").replace("2", "3"))), licences.templates(spark))
+    assert {(r.doc_id, r.licence) for r in found.collect()} == {(1, "MIT"), (2, "GPL-2.0-or-later"), (3, "LGPL-3.0-or-later")}
+
+
 def test_sketches_miss_less_the_more_shingles_are_sought():
     assert bin_load(1) < bin_load(10) < bin_load(40) <= 4
