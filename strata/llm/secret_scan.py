@@ -1,10 +1,11 @@
 """Find credentials left in text, with the positions of each.
 
 Three fixed patterns find what looks like an assigned secret, a cloud access key
-or a long hexadecimal string.  Besides these, mixed strings that follow a word
+or a long hexadecimal string.  Besides these, long mixed strings on a line with a word
 such as ``bearer`` or ``credential`` are measured by novelty: how many bytes
 zstandard needs to add the string to the text before it, with a dictionary of
 common identifiers at hand.  Names compress well there; random keys do not.
+A string that is novel in one place is reported in all.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-_CANDIDATE = re.compile(r"(?:auth\w*|bearer|credentials?|private|session|signature|passphrase|pwd|secret|token|key)\W{1,8}"
-                        r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])([A-Za-z0-9+/_=-]{16,})", re.I | re.A)
+_SENSITIVE = re.compile(r"auth|bearer|credential|private|session|signature|passphrase|pwd|secret|token|key", re.I | re.A)
+_LONG = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}", re.A)
 _CUES = (b"auth", b"bearer", b"credential", b"private", b"session", b"signature", b"passphrase", b"pwd", b"secret", b"token", b"key")
 #: Words that identifiers are made of; the compressor starts out knowing them.
 IDENTIFIERS = """access account address application argument array attribute authorization bearer boolean buffer build
@@ -71,11 +72,15 @@ def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0
         found += [("hex", *m.span()) for m in _HEX.finditer(text) if len(m[0]) >= 24]
     if any(cue in lower for cue in _CUES):
         base = sorted(span[1:] for span in found)
-        for m in _CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            if not any(s < end and start < e for s, e in base) and novelty(
-                    compress, text[max(0, start - _CONTEXT):start], m[1]) >= least_novelty:
-                found.append(("novel", start, end))
+        places = [m for m in _LONG.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                  and not any(s < m.end() and m.start() < e for s, e in base)]
+        secrets = set()
+        for m in places:
+            start, end = m.span()
+            if m[0] not in secrets and _SENSITIVE.search(text, text.rfind("\n", 0, start) + 1, (text.find("\n", end) + 1 or len(text) + 1) - 1) and novelty(
+                    compress, text[max(0, start - _CONTEXT):start], m[0]) >= least_novelty:
+                secrets.add(m[0])
+        found += [("novel", *m.span()) for m in places if m[0] in secrets]
     order = {kind: i for i, kind in enumerate((*KINDS, "novel"))}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))
 
