@@ -44,7 +44,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing what each one keeps before the next reads it."""
+    """Apply the stages to the folder's documents, writing what each one keeps before the next reads it.
+
+    Each document comes once and whole.  The texts have the target weights only after
+    each is repeated or cut to the number of words in ``taken``.
+    """
     documents = table(spark, source_dir, "documents")
     for _, stage in STAGES[:-1]:
         documents = saved(stage(spark, documents, source_dir))
