@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, licences, line_dedup, mixing, ranking, secret_scan, simhash, surrogates, weak_supervision
+from strata.llm import decontamination, licences, line_dedup, manifest, mixing, ranking, secret_scan, simhash, surrogates, weak_supervision
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,10 @@ def documents_without_personal_data(spark: SparkSession, source_dir: str) -> Dat
     """Every document with personal data replaced; the key comes from the session, or is fixed for trial runs."""
     key = spark.conf.get("strata.surrogate.key", "trial")
     return surrogates.replace_personal_data(table(spark, source_dir, "documents"), key)
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof of every document in a Merkle manifest, tried with a third of the texts tampered with: A-Z in lower case."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    return manifest.verify(table(spark, source_dir, "documents"),
+                           F.when(tampered, manifest.in_lower_case(F.col("text"))).otherwise(F.col("text")))
