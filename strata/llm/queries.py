@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, licences, line_dedup, manifest, mixing, ranking, secret_scan, simhash, surrogates, weak_supervision
+from strata.llm import clustering, decontamination, jaccard_join, licences, line_dedup, manifest, mixing, ranking, secret_scan, simhash, surrogates, weak_supervision
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,13 @@ def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
     tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     return manifest.verify(table(spark, source_dir, "documents"),
                            F.when(tampered, manifest.in_lower_case(F.col("text"))).otherwise(F.col("text")))
+
+
+def documents_sharing_shingles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shingles of every document and the group that shares nine tenths of them from one document to the next."""
+    return jaccard_join.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every whole vector, with its distance to the centroid."""
+    return clustering.cluster(table(spark, source_dir, "embeddings"))
