@@ -58,36 +58,43 @@ def load_silver(spark: SparkSession, raw: dict[str, DataFrame], as_of: _dt.datet
     store = store or TableStore(spark)
     w = Warehouse(spark, "", as_of, raw=raw)
     counts = store.replace_all("silver", w.silver_tables())
+    store.publish("silver")
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
 def stored_warehouse(spark: SparkSession, store: TableStore, raw: dict[str, DataFrame], as_of=None) -> Warehouse:
     """A :class:`Warehouse` over ``raw`` whose cleaned tables are the stored ones."""
     w = Warehouse(spark, "", as_of, raw=raw)
-    w.adopt({f"silver_{n}": store.read("silver", t) for n, t in SILVER_NAMES.items()})
+    silver = store.snapshot("silver")
+    w.adopt({f"silver_{n}": silver.read(t) for n, t in SILVER_NAMES.items()})
     return w
 
 
 def build_gold(spark: SparkSession, warehouse: Warehouse, store: TableStore | None = None) -> DataFrame:
-    """Store the two dimensions and the fact, publish them as views; report row counts."""
+    """Store the two dimensions and the fact; report row counts.
+
+    Analysts find them as ``gold.dim_customers``, ``gold.dim_products`` and ``gold.fact_sales``, and in this session
+    also without ``gold``.  These names follow every later load.
+    """
     store = store or TableStore(spark)
     tables = warehouse.gold_tables()
     counts = store.replace_all("gold", tables)
+    store.publish("gold")
     for name in tables:
-        store.read("gold", name).createOrReplaceTempView(name)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM gold.`{name}`")
     return spark.createDataFrame([(t, counts[t]) for t in tables], "table_name string, row_count bigint")
 
 
 def open_warehouse(spark: SparkSession, store: TableStore | None = None, as_of=None) -> Warehouse:
     """The stored cleaned tables and star schema, for reports that need no raw tables.
 
-    Also makes the tables known to SQL as ``silver.<table>`` and ``gold.<table>``.
+    All come from the loads that were the newest on opening, also if others finish while reports run.
+    Also makes the tables known to SQL as ``silver.<table>`` and ``gold.<table>``, which follow later loads.
     """
     store = store or TableStore(spark)
-    w = stored_warehouse(spark, store, {}, as_of)
-    w.adopt({name: store.read("gold", name) for name in GOLD})
-    for layer, tables in (("silver", SILVER), ("gold", GOLD)):
-        store.publish(layer, list(tables))
+    w = Warehouse(spark, "", as_of, raw={})
+    silver, gold = store.publish("silver"), store.publish("gold")
+    w.adopt({f"silver_{n}": silver.read(t) for n, t in SILVER_NAMES.items()} | {name: gold.read(name) for name in GOLD})
     return w
 
 
@@ -95,8 +102,9 @@ def catalogue(store: TableStore) -> DataFrame:
     """Every column of the stored cleaned tables and star schema: position, type, rows and NULLs."""
     found = None
     for layer, tables in (("silver", SILVER), ("gold", GOLD)):
+        snapshot = store.snapshot(layer)
         for table in tables:
-            df = store.read(layer, table)
+            df = snapshot.read(table)
             counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.struct(*[F.count(c).alias(c) for c in df.columns]).alias("filled"))
             columns = F.array(*[
                 F.struct(F.lit(name).alias("column_name"), F.lit(i).alias("position"), F.lit(type_name).alias("data_type"),
@@ -180,7 +188,8 @@ def refresh_warehouse(spark: SparkSession, extract_lines: DataFrame, raw: dict[s
     w = stored_warehouse(spark, store, raw, as_of)
     gold = stage("gold", lambda: build_gold(spark, w, store))
     rows += [("gold", r["table_name"], r["row_count"]) for r in gold]
-    w.adopt({t: store.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")})
+    stored = store.snapshot("gold")
+    w.adopt({t: stored.read(t) for t in GOLD})
     checks = stage("checks", lambda: quality_report(w))
     rows += [("checks", r["check_name"], r["offending_rows"]) for r in checks]
     run_at = _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")

@@ -1,13 +1,17 @@
 """Stored warehouse tables with full-refresh semantics.
 
 Each load writes a complete new version of a table into its own folder
-(``<root>/<layer>/<table>/v<timestamp>-<id>``).  When all tables of a load are
+(``<root>/<layer>/<table>/load=<timestamp>-<id>``).  When all tables of a load are
 written, one file under ``<root>/<layer>/_loads`` names them, and readers take the
 newest version named there.  So a rerun replaces rather than appends, and a load
 that stops at any point leaves the layer as it was.
 
-Tables are also published as temporary views named ``<layer>_<table>`` (and
-the bare name for the star schema), so they can be queried with SQL.
+A reader of several tables takes a :class:`LayerSnapshot`, which looks at that list once, so
+a load that finishes meanwhile never mixes with an earlier one.
+
+For SQL, :meth:`TableStore.publish` gives the tables lasting names, ``<layer>.<table>``.  These
+views select the version that one small view, ``<layer>.current_load``, names for
+each table.  Replacing that view brings all names to the new load in one step.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from pyspark.sql import functions as F
 
 from strata.session import run_concurrently, warehouse_root
 
+_LOADS = "_loads"
+CURRENT_LOAD = "current_load"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,7 +34,19 @@ def _fs(spark: SparkSession, path: str):
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p
 
-_LOADS = "_loads"
+
+class LayerSnapshot:
+    """The tables of one layer as they were when the snapshot was taken, whatever is loaded later."""
+
+    def __init__(self, spark: SparkSession, path: str, versions: dict[str, str]):
+        self.spark = spark
+        self.path = path
+        self.versions = versions
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self.versions:
+            raise FileNotFoundError(f"no committed version of {table} under {self.path}")
+        return self.spark.read.parquet(f"{self.path}/{table}/load={self.versions[table]}")
 
 
 class TableStore:
@@ -70,7 +89,7 @@ class TableStore:
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of the table and return the stored table."""
         version = self._new_version()
-        self._write(df, f"{self.path(layer, table)}/{version}", partition_by)
+        self._write(df, f"{self.path(layer, table)}/load={version}", partition_by)
         self._finish(layer, version, [table])
         return self.read(layer, table)
 
@@ -79,24 +98,32 @@ class TableStore:
         write succeeded, and then all of them.  Returns the rows written per table."""
         version = self._new_version()
         # The writes are independent jobs; run them side by side.
-        counts = run_concurrently({table: (lambda d=df, path=f"{self.path(layer, table)}/{version}": self._write(d, path))
+        counts = run_concurrently({table: (lambda d=df, path=f"{self.path(layer, table)}/load={version}": self._write(d, path))
                                    for table, df in tables.items()})
         self._finish(layer, version, list(tables))
         return counts
 
-    def _newest(self, layer: str, table: str) -> str:
-        versions = [version for version, tables in self._loads(layer) if table in tables]
-        if not versions:
-            raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        return f"{self.path(layer, table)}/{versions[-1]}"
+    def snapshot(self, layer: str) -> LayerSnapshot:
+        """The layer's newest tables, all as of now."""
+        versions = {table: version for version, tables in self._loads(layer) for table in tables}
+        return LayerSnapshot(self.spark, f"{self.root}/{layer}", versions)
+
+    def publish(self, layer: str) -> LayerSnapshot:
+        """Bring the lasting names ``<layer>.<table>`` to the newest load, all in one step, and return what they show.
 
-    def publish(self, layer: str, tables: list[str]) -> None:
-        """Name the newest versions ``<layer>.<table>`` in the session's catalogue, which keeps them if it is a lasting one."""
+        A query sees one load under all names, even while another is published.  The names last as long
+        as the session's catalogue does.  Each catalogue schema serves one store.
+        """
+        shown = self.snapshot(layer)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
-        for table in tables:
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT * FROM parquet.`{self._newest(layer, table)}`")
+        loads = ", ".join(f"'{version}' AS `{table}`" for table, version in sorted(shown.versions.items()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{CURRENT_LOAD}` AS SELECT {loads}")
+        for table in shown.versions:
+            columns = ", ".join(f"`{c}`" for c in shown.read(table).columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT {columns} FROM parquet.`{self.path(layer, table)}` "
+                           f"WHERE load = (SELECT `{table}` FROM `{layer}`.`{CURRENT_LOAD}`)")
+        return shown
 
     def read(self, layer: str, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self._newest(layer, table))
-        df.createOrReplaceTempView(f"{layer}_{table}")
-        return df
+        """One table's newest version.  For several tables that belong together, take a :meth:`snapshot`."""
+        return self.snapshot(layer).read(table)

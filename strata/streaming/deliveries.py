@@ -17,8 +17,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans.pipeline import QUARANTINE_TABLE, build_gold, stored_warehouse
-from strata.plans.warehouse import Warehouse
+from strata.plans.pipeline import QUARANTINE_TABLE, build_gold, load_silver, stored_warehouse
 from strata.schemas import EXTRACT_KINDS, EXTRACT_LINES, RAW
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import TableStore
@@ -54,7 +53,7 @@ def load_deliveries(spark: SparkSession, landing_dir: str, root: str, store: Tab
                 tables.write_batch(table, batch.typed_rows(kind, with_position=True), batch_id)
             tables.write_batch(QUARANTINE_TABLE, batch.rejected_lines(), batch_id)
             tables.write_batch(LEDGER, batch.audit, batch_id)
-        store.replace_all("silver", Warehouse(spark, "", as_of, raw=delivered_tables(spark, root)).silver_tables())
+        load_silver(spark, delivered_tables(spark, root), as_of, store)
         build_gold(spark, stored_warehouse(spark, store, {}, as_of), store)
 
     schema = f"delivered_on date, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in EXTRACT_LINES.fields)}"

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -8,14 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-
-#: "Now" for all tests: the tables were extracted then.
-AS_OF = dt.datetime(2025, 1, 1)
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from helpers import AS_OF, data_dir, duck
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +34,6 @@ def spark():
 @pytest.fixture(scope="session")
 def star(spark, tmp_path_factory):
     """Per scale, a DuckDB connection that also has the star schema; test_star_schema checks that itself."""
-    from helpers import duck
     from strata.plans import jobs
 
     made = {}

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from strata.plans import quality
 from strata.plans.warehouse import Warehouse
 from strata.sources.tables import read_raw

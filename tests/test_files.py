@@ -3,8 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_dir
-from helpers import assert_same_rows
+from helpers import assert_same_rows, data_dir
 from strata.sources.files import read_extract_files
 from strata.sources.tables import read_table
 

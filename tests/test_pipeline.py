@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from strata.plans import pipeline
 from strata.sources.storage import TableStore
 from strata.sources.tables import read_raw_tables, read_table
@@ -65,3 +65,32 @@ def test_refresh_warehouse_runs_every_stage(spark, store):
     assert layers == {"bronze", "silver", "gold", "checks"}
     assert len([r for r in out if r["layer"] == "checks"]) == len(pipeline.CHECKS)
     assert store.read("audit", "refresh_runs").count() == 4
+
+
+def test_lasting_names_follow_every_load(spark, store):
+    raw = read_raw_tables(spark, data_dir("sf0.001"))
+    opened = None
+    for lines in (1, 5):
+        sales = raw["crm_sales_details"].orderBy("sls_ord_num").limit(lines)
+        pipeline.load_silver(spark, raw | {"crm_sales_details": sales}, dt.datetime(2025, 1, 1), store)
+        pipeline.build_gold(spark, pipeline.stored_warehouse(spark, store, {}), store)
+        shown = spark.table("gold.fact_sales").select("order_number").distinct().collect()
+        assert shown == spark.table("fact_sales").select("order_number").distinct().collect()
+        assert spark.newSession().table("silver.crm_sales_details").count() == lines
+        opened = opened or pipeline.open_warehouse(spark, store)
+    # An opened warehouse keeps to the loads it found.
+    assert opened.silver_sales.count() == 1 and opened.fact_sales.select("order_number").distinct().count() == 1
+
+
+def test_refresh_stops_at_the_first_failure(spark, store):
+    source = data_dir("sf0.001")
+    lines, raw = read_table(spark, source, "extract_lines"), read_raw_tables(spark, source)
+    pipeline.refresh_warehouse(spark, lines, raw, dt.datetime(2025, 1, 1), store)
+    before = {layer: store.snapshot(layer).versions for layer in ("bronze", "silver", "gold", "audit")}
+    # A made-up order date (31 April) that cleaning refuses.
+    broken = raw["crm_sales_details"].withColumn("sls_order_dt", F.lit(20240431))
+    with pytest.raises(Exception):
+        pipeline.refresh_warehouse(spark, lines, raw | {"crm_sales_details": broken}, dt.datetime(2025, 1, 1), store)
+    after = {layer: store.snapshot(layer).versions for layer in before}
+    assert after["bronze"] != before["bronze"] and {k: v for k, v in after.items() if k != "bronze"} == {
+        k: v for k, v in before.items() if k != "bronze"}

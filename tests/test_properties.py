@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from strata.operators.dedup import latest_record
 from strata.operators.sequence import dense_sequence
 from strata.plans.warehouse import Warehouse

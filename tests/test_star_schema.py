@@ -63,3 +63,25 @@ def test_interrupted_load_leaves_the_layer_as_it_was(spark, tmp_path):
     with pytest.raises(Exception):
         store.replace_all("gold", {"a": spark.range(2), "b": broken})
     assert (store.read("gold", "a").count(), store.read("gold", "b").count()) == (1, 1)
+
+
+def test_readers_of_a_layer_see_one_load(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def load(n):
+        store.replace_all("gold", {"a": spark.range(n), "b": spark.range(n)})
+    load(1)
+    reader = store.snapshot("gold")
+    rows = [reader.read("a").count()]
+    load(2)
+    assert rows + [reader.read("b").count()] == [1, 1]
+    store.publish("gold")
+    both = "SELECT (SELECT count(*) FROM gold.a), (SELECT count(*) FROM gold.b)"
+    assert tuple(spark.sql(both).first()) == (2, 2)
+    load(3)
+    assert tuple(spark.sql(both).first()) == (2, 2)
+    # The names change with the one view that says which load they show, not with the tables' own views.
+    spark.sql(f"CREATE OR REPLACE VIEW gold.current_load AS SELECT '{store.snapshot('gold').versions['a']}' AS a, "
+              f"'{store.snapshot('gold').versions['b']}' AS b")
+    assert tuple(spark.sql(both).first()) == (3, 3)
+    assert "PartitionFilters: [isnotnull(load" in spark.table("gold.a")._jdf.queryExecution().toString()

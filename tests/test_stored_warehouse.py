@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from strata.plans import jobs, pipeline, reports
 from strata.schemas import GOLD, SILVER
 

@@ -4,10 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows
+from helpers import AS_OF, assert_same_rows, data_dir
 from strata.plans.silver import silver_customers
-from conftest import AS_OF
 from strata.sources.extracts import ExtractBatch, with_file_info
 from strata.sources.tables import read_table
 from strata.streaming import extracts as S
