@@ -10,6 +10,10 @@ with the pieces that could match a segment of a line at most as long
 (Li, Deng, Wang and Feng, Pass-Join, 2011).  Lines that meet are compared by an
 edit automaton that keeps, for each number of edits, one bit per diagonal of the
 band that the edits allow.
+
+A piece that many lines share brings together lines that otherwise differ.  So those that meet are
+first compared with the most frequent line among them only.  What this does not connect is divided again
+by its rarest short pieces, of which two near duplicates must share one.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.text import HAS_WORD, SPACES, bind, saved
+from strata.llm.text import HAS_WORD, SPACES, bind, saved, words
 from strata.operators.joins import bounded_broadcast
 
 #: From how many words on one edit is allowed, two, and so on; a word is inserted, deleted or replaced.
@@ -30,6 +34,8 @@ CHARACTER_CLASSES = (25, 50)
 FEW_WORDS = WORD_CLASSES[0] + 2
 #: A word, or each character of what is too long for one, as in scripts without spaces.
 _WORD = r"[^\x20\x09-\x0D]{1,20}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
+_PROBES = "array<struct<by_word:boolean,edits:int,shorter:int,segment:int,shift:int,least:int,below:boolean>>"
+PIECE = 5  # words, or characters in lines of few words; one edit changes no more pieces than that
 _STEPS = [1 << p for p in range(20, -1, -1)]
 
 
@@ -42,7 +48,8 @@ def text_lines(documents: DataFrame) -> DataFrame:
 
 def line_words(line: Column) -> Column:
     """The words of a line; of a run of more than 20 characters, all but the last 20 are words of their own."""
-    return F.regexp_extract_all(line, F.lit(_WORD), F.lit(0))
+    return bind(words(line), lambda found: F.when(F.exists(found, lambda w: F.length(w) > 20), F.regexp_extract_all(
+        line, F.lit(_WORD), F.lit(0))).otherwise(found))
 
 
 def _probes(edits: int) -> list[tuple[int, int, int, int]]:
@@ -51,31 +58,33 @@ def _probes(edits: int) -> list[tuple[int, int, int, int]]:
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
 
 
-def segment_keys(parts: Column, classes: tuple[int, ...]) -> Column:
-    """Hashed (length, segment number, piece) keys of an array of words or characters; ``own`` marks its own segments.
+def _all_probes(length: Column, classes: tuple[int, ...], by_word: bool) -> Column:
+    """What a line of that length looks for.
 
     The shorter line of a pair decides how many edits are allowed, so a line that is
-    hardly long enough for its class also probes with the segments of the class below.
+    hardly long enough for its class also looks for segments by the rules of the class below.
     """
-    tables = ", ".join("array({})".format(", ".join(f"array({a}, {b}, {c}, {d})" for a, b, c, d in _probes(edits)))
-                       for edits in range(len(classes) + 1))
-
-    def keys(line: Column) -> Column:
-        n, edits, least = line["n"], line["edits"], line["least"]
-
-        def key(probe: Column) -> Column:
-            length, segment = n - probe[1], probe[2]
-            begin, end = (F.floor(length * i / (probe[0] + 1)).cast("int") for i in (segment, segment + 1))
-            return F.struct(F.xxhash64(F.lit(len(classes)), length, segment, F.slice(parts, begin + probe[3] + 1, end - begin)).alias("key"),
-                            ((probe[1] == 0) & (probe[3] == 0)).alias("own"))
-
-        probes = F.concat(F.get(F.expr(f"array({tables})"), edits), F.get(F.expr(f"array({tables})"), edits - 1))
-        return F.transform(F.filter(probes, lambda p: (p[0] > 0) & ((p[0] == edits) == (n - p[1] >= least))), key)
-
-    n = F.size(parts)
-    edits = _allowed(n, classes)
-    return F.when(n >= classes[0], bind(F.struct(n.alias("n"), edits.alias("edits"), F.get(
-        F.array(*map(F.lit, classes)), edits - 1).alias("least")), keys))
+    by_edits = [[]] + [[(by_word, *p, least, below) for e, below in ((edits, False), (edits - 1, True)) if e for p in _probes(e)]
+                       for edits, least in enumerate(classes, 1)]
+    tables = ", ".join("cast(array({}) as {})".format(", ".join(
+        f"named_struct('by_word', {w}, 'edits', {e}, 'shorter', {d}, 'segment', {i}, 'shift', {s}, 'least', {least}, 'below', {below})"
+        for w, e, d, i, s, least, below in table), _PROBES) for table in by_edits)
+    return F.get(F.expr(f"array({tables})"), _allowed(length, classes))
+
+
+def segment_keys(lines: DataFrame) -> DataFrame:
+    """``id``, ``key``, ``own`` for the lines' own segments and for those that they look for."""
+    parts = lines.select("id", "line", line_words(F.col("line")).alias("words"))
+    few = F.size("words") < FEW_WORDS
+    probes = F.concat(_all_probes(F.size("words"), WORD_CLASSES, True),
+                      _all_probes(F.when(few, F.length("line")).otherwise(0), CHARACTER_CLASSES, False))
+    probe = parts.select("id", "line", "words", F.explode(probes).alias("p")).select("id", "line", "words", "p.*")
+    other = F.when(F.col("by_word"), F.size("words")).otherwise(F.length("line")) - F.col("shorter")
+    begin, end = (F.floor(other * (F.col("segment") + i) / (F.col("edits") + 1)).cast("int") for i in (0, 1))
+    start, size = begin + F.col("shift") + 1, end - begin
+    piece = F.when(F.col("by_word"), F.xxhash64(F.slice("words", start, size))).otherwise(F.xxhash64(F.substr("line", start, size)))
+    return probe.where((other < F.col("least")) == F.col("below")).select(
+        "id", F.xxhash64("by_word", other, "segment", piece).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def _allowed(length: Column, classes: tuple[int, ...]) -> Column:
@@ -154,21 +163,30 @@ def nearly_equal(a: Column, b: Column) -> Column:
     return bind(F.struct(line_words(a).alias("a"), line_words(b).alias("b")), compare)
 
 
-def line_links(documents: DataFrame) -> DataFrame:
-    """``a``, ``b``: hashes of lines that are near duplicates, enough of them to connect each class.
+def rare_pieces(lines: DataFrame) -> DataFrame:
+    """``id``, ``piece``: of each line the rarest pieces, enough for near duplicates to have one in common."""
+    def pieces(n: Column, classes: tuple[int, ...], piece) -> Column:
+        found = F.array_distinct(F.transform(F.sequence(F.lit(1), n - PIECE + 1), lambda i: F.xxhash64(F.lit(len(classes)), piece(i))))
+        return F.when(n >= classes[0], F.struct((PIECE * _allowed(n, classes) + 1).alias("enough"), found.alias("found")))
 
-    Lines with a common key are first compared with one of them; only those that
-    this leaves in different classes are compared with each other.
-    """
-    texts = saved(text_lines(documents).select(F.xxhash64("line").alias("id"), "line").distinct())
-    words = texts.select("id", "line", line_words(F.col("line")).alias("words"))
-    by_character = F.when(F.size("words") < FEW_WORDS, segment_keys(F.split("line", ""), CHARACTER_CLASSES))
-    none = F.array().cast("array<struct<key:bigint,own:boolean>>")
-    keyed = words.select("id", F.explode(F.concat(F.coalesce(by_character, none), F.coalesce(
-        segment_keys(F.col("words"), WORD_CLASSES), none))).alias("at")).select("id", "at.*")
-    shared = saved(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min(F.when(F.col("own"), F.col("id"))).alias("hub"))
-                   .where("low < high and hub is not null").select("key", "hub"))
-    met = saved(keyed.join(bounded_broadcast(shared), "key").groupBy("key", "id").agg(F.max("own").alias("own"), F.min("hub").alias("hub")))
+    parts = lines.select("id", "line", line_words(F.col("line")).alias("words"))
+    both = F.array(pieces(F.size("words"), WORD_CLASSES, lambda i: F.slice("words", i, F.lit(PIECE))),
+                   F.when(F.size("words") < FEW_WORDS, pieces(F.length("line"), CHARACTER_CLASSES, lambda i: F.substr("line", i, F.lit(PIECE)))))
+    each = parts.select("id", F.posexplode(both).alias("kind", "of")).select("id", "kind", "of.enough", F.explode("of.found").alias("piece"))
+    counted = each.join(each.groupBy("piece").agg(F.count("*").alias("n")), "piece")
+    return (counted.groupBy("id", "kind", "enough").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("sorted"))
+            .select("id", F.explode(F.slice("sorted", F.lit(1), F.col("enough"))).alias("rare")).where("rare.n > 1").select("id", "rare.piece"))
+
+
+def line_links(lines: DataFrame) -> DataFrame:
+    """``a``, ``b``: hashes of lines that are near duplicates, enough of them to connect each class."""
+    lines = lines.select(F.xxhash64("line").alias("id"), "line")
+    keyed = segment_keys(lines)
+    shared = saved(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("own"))
+                   .where("low < high and own").select("key"))
+    met = saved(keyed.join(bounded_broadcast(shared), "key").groupBy("key", "id").agg(F.max("own").alias("own"), F.count("*").alias("times")))
+    ids = saved(met.select("id").distinct())
+    texts = saved(lines.join(bounded_broadcast(ids), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -176,14 +194,21 @@ def line_links(documents: DataFrame) -> DataFrame:
                      .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
                      .where(nearly_equal(F.col("line_a"), F.col("line_b"))).select("a", "b"))
 
-    links = close(met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    grouped = components(links)
-    classes = met.join(bounded_broadcast(grouped), met["id"] == grouped["node"], "left").select(
-        "key", "id", "own", F.coalesce("component", "id").alias("class"))
-    apart = saved(classes.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key"))
-    left = saved(classes.join(bounded_broadcast(apart), "key", "left_semi"))
-    a, b = left.where("own").alias("a"), left.alias("b")
-    return links.union(close(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.class") != F.col("b.class")))
+    def classes(of: DataFrame, links: DataFrame) -> DataFrame:
+        grouped = components(links)
+        return of.join(bounded_broadcast(grouped), of["id"] == grouped["node"], "left").select(of["*"], F.coalesce("component", "id").alias("class"))
+
+    def apart(of: DataFrame, key: str) -> DataFrame:
+        return of.groupBy(key).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select(key)
+
+    hubs = met.where("own").groupBy("key").agg(F.max_by("id", F.struct("times", "id")).alias("hub"))
+    links = close(met.join(hubs, "key").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    found = saved(classes(met.select("key", "id"), links))
+    left = saved(found.join(bounded_broadcast(saved(apart(found, "key"))), "key", "left_semi").select("id", "class").distinct())
+    rare = saved(rare_pieces(texts.join(bounded_broadcast(left), "id", "left_semi")).join(bounded_broadcast(left), "id"))
+    rare = saved(rare.join(bounded_broadcast(saved(apart(rare, "piece"))), "piece", "left_semi"))
+    a, b = rare.alias("a"), rare.alias("b")
+    return links.union(close(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.class") < F.col("b.class")))
                              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))))
 
 
@@ -194,13 +219,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Classes follow chains of near duplicates.  Blank lines and documents
     without an id are left out.
     """
-    lines = saved(text_lines(documents).select("doc_id", "line_no", F.xxhash64("line").alias("id")))
-    grouped = components(line_links(documents))
-    classes = lines.join(bounded_broadcast(grouped), lines["id"] == grouped["node"], "left").select(
-        "doc_id", "line_no", F.coalesce("component", "id").alias("class"))
+    lines = text_lines(documents)
+    grouped = components(line_links(lines))
+    lines = lines.select("doc_id", "line_no", F.xxhash64("line").alias("id"))
+    classes = saved(lines.join(bounded_broadcast(grouped), lines["id"] == grouped["node"], "left").select(
+        "doc_id", "line_no", F.coalesce("component", "id").alias("class")))
     place = F.struct("doc_id", "line_no")
-    first = (classes.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return (classes.join(first, "class").where(place != F.col("first"))
+    first = saved(classes.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    return (classes.join(bounded_broadcast(first), "class").where(place != F.col("first"))
             .select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
 
 
@@ -209,6 +235,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     removed, of = F.col("__removed_lines"), F.col("__removed_from")
     repeated = repeated_lines(documents).groupBy(F.col("doc_id").alias("__removed_from")).agg(
         F.collect_set("line_no").alias("__removed_lines"))
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
+    # Sorted together, the mark of a removed line comes right before the line.
+    marks = F.transform(removed, lambda i: F.struct(i.alias("at"), F.lit(None).cast("string").alias("line")))
+    marked = F.sort_array(F.concat(marks, F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line")))))
+    left = F.array_join(bind(marked, lambda m: F.filter(m, lambda x, i: x["line"].isNotNull() & (
+        (i == 0) | (F.get(m, i - 1)["at"] != x["at"])))["line"]), "\n")
     cut = documents.join(repeated, F.col("doc_id") == of, "left").withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(left))
     return cut.where(removed.isNull() | (F.btrim("text", F.lit(SPACES)) != "")).select(*documents.columns)

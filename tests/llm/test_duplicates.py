@@ -195,3 +195,21 @@ def test_licence_notices_in_comments(documents, spark):
 
 def test_sketches_miss_less_the_more_shingles_are_sought():
     assert bin_load(1) < bin_load(10) < bin_load(40) <= 4
+
+
+def test_many_lines_with_one_common_piece(documents, spark):
+    rng = random.Random(21)
+    common = prose(rng, 14)
+    texts = [f"{common} {prose(rng, 14)}" for _ in range(1500)]
+    texts += [f"{texts[7]} more", f"less {texts[9]}"]
+    found = {tuple(r) for r in line_dedup.repeated_lines(documents(*enumerate(texts))).collect()}
+    assert found == {(1500, 0, 7, 0), (1501, 0, 9, 0)}
+    # The common piece brings no two lines together; only a near duplicate shares a rare one.
+    rare = line_dedup.rare_pieces(spark.createDataFrame(list(enumerate(texts)), "id long, line string"))
+    assert rare.groupBy("piece").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_removing_many_lines_of_one_text(documents):
+    lines = [f"line number {i} of many" for i in range(40_000)]
+    left = line_dedup.drop_repeated_lines(documents((1, "\n".join(lines)), (2, "\n".join([*lines, "", "the only new line here"])))).collect()
+    assert {r.doc_id: r.text for r in left} == {1: "\n".join(lines), 2: "\nthe only new line here"}
