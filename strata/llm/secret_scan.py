@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterable
 
 import pandas as pd
 import zstandard
@@ -56,6 +57,18 @@ def compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def apart(places: Iterable[re.Match], spans: list[tuple[int, int]]) -> list[re.Match]:
+    """The places that no span overlaps; both come by start and are walked once."""
+    kept, at, covered = [], 0, 0
+    for m in places:
+        while at < len(spans) and spans[at][0] < m.end():
+            covered = max(covered, spans[at][1])
+            at += 1
+        if covered <= m.start():
+            kept.append(m)
+    return kept
+
+
 def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0.65) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret, in code points, by start and then kind; kind ``novel`` comes last.
 
@@ -71,14 +84,15 @@ def scan(text: str, compress: zstandard.ZstdCompressor, least_novelty: float = 0
     if b"0" * 24 in raw.translate(_HEX_DIGITS):
         found += [("hex", *m.span()) for m in _HEX.finditer(text) if len(m[0]) >= 24]
     if any(cue in lower for cue in _CUES):
-        base = sorted(span[1:] for span in found)
-        places = [m for m in _LONG.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                  and not any(s < m.end() and m.start() < e for s, e in base)]
-        secrets = set()
+        places = apart((m for m in _LONG.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])),
+                       sorted(span[1:] for span in found))
+        secrets, line_end, sensitive = set(), -1, False
         for m in places:
             start, end = m.span()
-            if m[0] not in secrets and _SENSITIVE.search(text, text.rfind("\n", 0, start) + 1, (text.find("\n", end) + 1 or len(text) + 1) - 1) and novelty(
-                    compress, text[max(0, start - _CONTEXT):start], m[0]) >= least_novelty:
+            if start > line_end:
+                line_end = (text.find("\n", end) + 1 or len(text) + 1) - 1
+                sensitive = _SENSITIVE.search(text, text.rfind("\n", 0, start) + 1, line_end)
+            if sensitive and m[0] not in secrets and novelty(compress, text[max(0, start - _CONTEXT):start], m[0]) >= least_novelty:
                 secrets.add(m[0])
         found += [("novel", *m.span()) for m in places if m[0] in secrets]
     order = {kind: i for i, kind in enumerate((*KINDS, "novel"))}
