@@ -13,7 +13,8 @@ band that the edits allow.
 
 A piece that many lines share brings together lines that otherwise differ.  So those that meet are
 first compared with the most frequent line among them only.  What this does not connect is divided again
-by its rarest short pieces, of which two near duplicates must share one.
+by its rarest short pieces, of which two near duplicates must share one, and first compared with the line that has the
+fewest unusual ones.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ FEW_WORDS = WORD_CLASSES[0] + 2
 #: A word, or each character of what is too long for one, as in scripts without spaces.
 _WORD = r"[^\x20\x09-\x0D]{1,20}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 _PROBES = "array<struct<by_word:boolean,edits:int,shorter:int,segment:int,shift:int,least:int,below:boolean>>"
-PIECE = 5  # words, or characters in lines of few words; one edit changes no more pieces than that
+PIECE = 3  # words, or characters in lines of few words; one edit changes no more pieces than that
 _STEPS = [1 << p for p in range(20, -1, -1)]
 
 
@@ -164,18 +165,33 @@ def nearly_equal(a: Column, b: Column) -> Column:
 
 
 def rare_pieces(lines: DataFrame) -> DataFrame:
-    """``id``, ``piece``: of each line the rarest pieces, enough for near duplicates to have one in common."""
+    """``id``, ``piece``, ``common``: of each line the rarest pieces, enough for near duplicates to have one in common, and
+    how common the line's rarest pieces are on average.
+
+    An edit changes only pieces that overlap.  So pieces are taken, rarest first, until one more than there may be edits
+    lie apart from each other: a near duplicate cannot lack them all.
+    """
     def pieces(n: Column, classes: tuple[int, ...], piece) -> Column:
-        found = F.array_distinct(F.transform(F.sequence(F.lit(1), n - PIECE + 1), lambda i: F.xxhash64(F.lit(len(classes)), piece(i))))
-        return F.when(n >= classes[0], F.struct((PIECE * _allowed(n, classes) + 1).alias("enough"), found.alias("found")))
+        found = F.transform(F.sequence(F.lit(1), n - PIECE + 1), lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(len(classes)), piece(i)).alias("piece")))
+        return F.when(n >= classes[0], F.struct(_allowed(n, classes).alias("edits"), found.alias("found")))
+
+    def take(so_far: Column, x: Column) -> Column:
+        near = F.exists(so_far["apart"], lambda at: F.abs(at - x["at"]) < PIECE)
+        return F.when(F.size(so_far["apart"]) > F.col("edits"), so_far).otherwise(F.struct(
+            F.when(near, so_far["apart"]).otherwise(F.array_append(so_far["apart"], x["at"])).alias("apart"), (so_far["n"] + 1).alias("n")))
 
     parts = lines.select("id", "line", line_words(F.col("line")).alias("words"))
     both = F.array(pieces(F.size("words"), WORD_CLASSES, lambda i: F.slice("words", i, F.lit(PIECE))),
                    F.when(F.size("words") < FEW_WORDS, pieces(F.length("line"), CHARACTER_CLASSES, lambda i: F.substr("line", i, F.lit(PIECE)))))
-    each = parts.select("id", F.posexplode(both).alias("kind", "of")).select("id", "kind", "of.enough", F.explode("of.found").alias("piece"))
+    each = parts.select("id", F.posexplode(both).alias("kind", "of")).select("id", "kind", "of.edits", F.inline("of.found"))
     counted = each.join(each.groupBy("piece").agg(F.count("*").alias("n")), "piece")
-    return (counted.groupBy("id", "kind", "enough").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("sorted"))
-            .select("id", F.explode(F.slice("sorted", F.lit(1), F.col("enough"))).alias("rare")).where("rare.n > 1").select("id", "rare.piece"))
+    rarest = counted.groupBy("id", "kind", "edits").agg(F.sort_array(F.collect_list(F.struct("n", "piece", "at"))).alias("sorted"))
+    none = F.struct(F.array().cast("array<int>").alias("apart"), F.lit(0).alias("n"))
+    enough = F.aggregate(F.slice("sorted", F.lit(1), PIECE * F.col("edits") + 1), none, take)["n"]
+    taken = rarest.select("id", F.slice("sorted", F.lit(1), enough).alias("taken"))
+    common = F.aggregate("taken", F.lit(0.0), lambda total, x: total + x["n"]) / F.size("taken")
+    return taken.select("id", common.alias("common"), F.explode("taken").alias("rare")).where("rare.n > 1").groupBy(
+        "id", "rare.piece").agg(F.max("common").alias("common"))
 
 
 def line_links(lines: DataFrame) -> DataFrame:
@@ -204,10 +220,13 @@ def line_links(lines: DataFrame) -> DataFrame:
     hubs = met.where("own").groupBy("key").agg(F.max_by("id", F.struct("times", "id")).alias("hub"))
     links = close(met.join(hubs, "key").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
     found = saved(classes(met.select("key", "id"), links))
-    left = saved(found.join(bounded_broadcast(saved(apart(found, "key"))), "key", "left_semi").select("id", "class").distinct())
-    rare = saved(rare_pieces(texts.join(bounded_broadcast(left), "id", "left_semi")).join(bounded_broadcast(left), "id"))
-    rare = saved(rare.join(bounded_broadcast(saved(apart(rare, "piece"))), "piece", "left_semi"))
-    a, b = rare.alias("a"), rare.alias("b")
+    left = saved(found.join(bounded_broadcast(saved(apart(found, "key"))), "key", "left_semi").select("id").distinct())
+    rare = saved(rare_pieces(texts.join(bounded_broadcast(left), "id", "left_semi")))
+    hubs = rare.groupBy("piece").agg(F.max_by("id", F.struct("common", "id")).alias("hub"))
+    links = saved(links.union(close(rare.join(hubs, "piece").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))))
+    found = saved(classes(rare.select("piece", "id"), links))
+    left = saved(found.join(bounded_broadcast(saved(apart(found, "piece"))), "piece", "left_semi"))
+    a, b = left.alias("a"), left.alias("b")
     return links.union(close(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.class") < F.col("b.class")))
                              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))))
 

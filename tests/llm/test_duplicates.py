@@ -210,6 +210,6 @@ def test_many_lines_with_one_common_piece(documents, spark):
 
 
 def test_removing_many_lines_of_one_text(documents):
-    lines = [f"line number {i} of many" for i in range(40_000)]
+    lines = [f"{i * 7919:x} only" for i in range(40_000)]  # too short to have near duplicates
     left = line_dedup.drop_repeated_lines(documents((1, "\n".join(lines)), (2, "\n".join([*lines, "", "the only new line here"])))).collect()
     assert {r.doc_id: r.text for r in left} == {1: "\n".join(lines), 2: "\nthe only new line here"}
