@@ -8,7 +8,7 @@ differing branches are followed down to the records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text import saved
@@ -17,10 +17,15 @@ LEAF_BITS = 16  # the lowest ranges cover 2 ** 16 bytes
 FANOUT_BITS = 4  # and each range above covers 2 ** 4 of those below
 
 
+def payload_hash(payload: Column) -> Column:
+    """Hash of a record's bytes; a NULL payload differs from an empty one."""
+    return F.when(payload.isNull(), "missing").otherwise(F.sha2(payload.cast("binary"), 256))
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
-    """``archive``, ``offset``, ``hash`` of each record's ``payload``; a NULL payload differs from an empty one."""
-    payload = F.col("payload").cast("binary")
-    return records.select("archive", "offset", F.when(payload.isNull(), "missing").otherwise(F.sha2(payload, 256)).alias("hash"))
+    """``archive``, ``offset``, ``hash`` of each record: its own ``hash`` if it has one, else that of its ``payload``."""
+    known = F.col("hash") if "hash" in records.columns else payload_hash(F.col("payload"))
+    return records.select("archive", "offset", known.alias("hash"))
 
 
 def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
@@ -41,7 +46,7 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
 def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
     """``archive``, ``offset``, ``damage``: ``changed``, ``missing`` or ``extra`` in the replica.
 
-    Both tables have ``archive``, ``offset`` and ``payload``; rows without archive or offset
+    Both tables have ``archive``, ``offset`` and ``payload``, or its ``hash``; rows without archive or offset
     cannot be located and are ignored.  Records repeated at one offset count as one with all their payloads.
     """
     known = "archive is not null and offset is not null"
