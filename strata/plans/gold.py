@@ -112,8 +112,8 @@ def fact_sales_enriched(fact: DataFrame, customers: DataFrame, products: DataFra
     return joined.select(*GOLD["fact_sales"].fieldNames(), *ENRICHED_CUSTOMER_COLUMNS, *ENRICHED_PRODUCT_COLUMNS)
 
 
-def fact_rows_per_line(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each cleaned order line, how many fact rows it produces (``fact_rows``).
+def fact_rows_per_line(sales: DataFrame, products: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
+    """For each cleaned order line, how many fact rows it produces (``fact_rows``), with the line's columns in ``keep``.
 
     A line yields one row per matching product row times one per matching
     customer row, and one row when a side finds no match.  Computed from key
@@ -123,4 +123,4 @@ def fact_rows_per_line(sales: DataFrame, products: DataFrame, customers: DataFra
     per_customer = customers.groupBy(F.col("customer_id").alias("m_customer")).agg(F.count(F.lit(1)).alias("nc"))
     joined = sales.join(bounded_broadcast(per_product), fold(sales["sls_prd_key"]) == F.col("m_product"), "left")
     joined = joined.join(bounded_broadcast(per_customer), joined["sls_cust_id"] == F.col("m_customer"), "left")
-    return joined.select((F.coalesce(F.col("np"), F.lit(1)) * F.coalesce(F.col("nc"), F.lit(1))).alias("fact_rows"))
+    return joined.select(*keep, (F.coalesce(F.col("np"), F.lit(1)) * F.coalesce(F.col("nc"), F.lit(1))).alias("fact_rows"))

@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, pipeline, product_history, quality, reports
+from strata.plans import gold, outlook, pipeline, product_history, quality, reports
 from strata.plans.warehouse import Warehouse
 from strata.schemas import SILVER
 from strata.sources.extracts import ExtractBatch, checked_lines, file_audit
@@ -294,9 +294,12 @@ def products_bought_together(spark: SparkSession, source_dir: str, as_of: AsOf =
 
 def forecast_category_sales(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                             first_month: _dt.date | None = None) -> DataFrame:
-    """Monthly sales forecast per category; by default for the year before the run, so that it can be held against actual sales."""
+    """Monthly sales forecast per category for twelve months from ``first_month``, by default the first that begins after the run."""
     w = Warehouse(spark, source_dir, as_of)
-    return reports.forecast_category_sales(w.fact_sales, w.dim_products, first_month or _dt.date(w.as_of.year - 1, w.as_of.month, 1))
+    if first_month is None:
+        begun = w.as_of > _dt.datetime(w.as_of.year, w.as_of.month, 1)
+        first_month = _dt.date(w.as_of.year + w.as_of.month // 12, w.as_of.month % 12 + 1, 1) if begun else w.as_of.date()
+    return reports.forecast_category_sales(w.fact_sales, w.dim_products, first_month)
 
 
 def fact_sales_at_order_date(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -311,6 +314,25 @@ def report_product_cost_changes(spark: SparkSession, source_dir: str, as_of: AsO
         product_history.product_versions(w.raw_table("crm_prd_info")), w.silver_sales)
 
 
+def explain_revenue_changes(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """What repairs and repeated matches add to, or take from, the amounts that the CRM sent."""
+    w = Warehouse(spark, source_dir, as_of)
+    w.build_dimensions()
+    return reports.explain_revenue_changes(w.raw_table("crm_sales_details"), w.dim_products, w.dim_customers)
+
+
+def predict_returning_customers(spark: SparkSession, source_dir: str, as_of: AsOf = None, first_day: _dt.date | None = None) -> DataFrame:
+    """Chance of every past customer to order within 90 days of ``first_day``, by default the day of the run."""
+    w = Warehouse(spark, source_dir, as_of)
+    return outlook.predict_returning_customers(w.silver_sales, first_day or w.as_of.date())
+
+
+def recommend_products(spark: SparkSession, source_dir: str, as_of: AsOf = None, first_day: _dt.date | None = None) -> DataFrame:
+    """Ten products to offer every customer, judged by what was ordered before ``first_day``, by default the day of the run."""
+    w = Warehouse(spark, source_dir, as_of)
+    return outlook.recommend_products(w.silver_sales, first_day or w.as_of.date())
+
+
 # Raw extract files -------------------------------------------------------------
 
 def _extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:

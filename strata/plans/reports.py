@@ -12,11 +12,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.cleanse import int_to_date
+from strata.functions.cleanse import int_to_date, recompute_sales, repair_price
 from strata.functions.text import fold
 from strata.operators.joins import bounded_broadcast
 from strata.operators.sequence import rank_in_group
 from strata.operators.sketches import approx_distinct, approx_quantiles, frequent_values
+from strata.plans.gold import fact_rows_per_line
 from strata.session import reliable_checkpoint
 
 
@@ -375,3 +376,34 @@ def report_late_extract_lines(batch, days: int = 14) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(delay > days).alias("late_lines"),
                  F.max(delay).alias("max_days_late")))
+
+
+def explain_revenue_changes(raw_sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """How the amounts that the CRM sent become the star schema's: per kind of repair, lines and amounts at each step.
+
+    Every raw line has one cause, the first that applies.  ``star_schema_sales`` also has what lines
+    matched by several dimension rows add.
+    """
+    amount = recompute_sales("sls_quantity", repair_price("sls_price", "sls_sales"))
+    lines = raw_sales.select("sls_prd_key", "sls_cust_id", "sls_quantity", "sls_price", F.col("sls_sales").alias("raw"), amount.alias("cleaned"))
+    cause = (F.when(F.col("sls_quantity").isNull(), "quantity missing")
+             .when(F.col("sls_price").isNull() | (F.col("sls_price") == 0), "price missing")
+             .when(F.col("raw").isNull(), "amount missing")
+             .when(F.col("raw") != F.col("cleaned"), "amount corrected")
+             .otherwise("unchanged"))
+    matched = fact_rows_per_line(lines.withColumn("cause", cause), products, customers, "cause", "raw", "cleaned")
+
+    def total(value, name: str):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)").alias(name)
+
+    return matched.groupBy("cause").agg(F.count("*").alias("lines"), total(F.col("raw"), "raw_sales"), total(F.col("cleaned"), "cleaned_sales"),
+                                        total(F.col("cleaned") * F.col("fact_rows"), "star_schema_sales"))
+
+
+def star_schema_totals(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One row on the star schema's size, its sales and the sales lines that still lack their customer or product."""
+    sizes = [df.agg(F.count("*").alias(name)) for df, name in ((customers, "customers"), (products, "products"))]
+    sales = fact.agg(F.count("*").alias("sales_lines"), F.sum("sales_amount").cast("decimal(28,2)").alias("sales"),
+                     F.count_if(F.col("customer_key").isNull()).alias("no_customer"), F.count_if(F.col("product_key").isNull()).alias("no_product"))
+    # Each side is a single row.
+    return sizes[0].join(sizes[1]).join(sales).select("customers", "products", "sales_lines", "sales", "no_customer", "no_product")

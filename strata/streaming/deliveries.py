@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.pipeline import QUARANTINE_TABLE, build_gold, load_silver, stored_warehouse
 from strata.schemas import EXTRACT_KINDS, EXTRACT_LINES, RAW
+from strata.session import run_concurrently
 from strata.sources.extracts import ExtractBatch
 from strata.sources.storage import TableStore
 from strata.streaming.extracts import LEDGER, StreamTables, _run
@@ -49,9 +50,9 @@ def load_deliveries(spark: SparkSession, landing_dir: str, root: str, store: Tab
     def handle(lines: DataFrame, batch_id: int) -> None:
         loaded = tables.read(LEDGER, "file_name string, accepted boolean", before=batch_id).where("accepted")
         with ExtractBatch(lines.distinct(), loaded=loaded, keys=_KEYS) as batch:
-            for kind, table in EXTRACT_KINDS.items():
-                tables.write_batch(table, batch.typed_rows(kind, with_position=True), batch_id)
-            tables.write_batch(QUARANTINE_TABLE, batch.rejected_lines(), batch_id)
+            found = {table: batch.typed_rows(kind, with_position=True) for kind, table in EXTRACT_KINDS.items()}
+            found[QUARANTINE_TABLE] = batch.rejected_lines()
+            run_concurrently({table: (lambda t=table, df=df: tables.write_batch(t, df, batch_id)) for table, df in found.items()})
             tables.write_batch(LEDGER, batch.audit, batch_id)
         load_silver(spark, delivered_tables(spark, root), as_of, store)
         build_gold(spark, stored_warehouse(spark, store, {}, as_of), store)
