@@ -37,6 +37,7 @@ FEW_WORDS = WORD_CLASSES[0] + 2
 _WORD = r"[^\x20\x09-\x0D]{1,20}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 _PROBES = "array<struct<by_word:boolean,edits:int,shorter:int,segment:int,shift:int,least:int,below:boolean>>"
 PIECE = 3  # words, or characters in lines of few words; one edit changes no more pieces than that
+_BITMAPS = 4  # of 64 bits
 _STEPS = [1 << p for p in range(20, -1, -1)]
 
 
@@ -184,7 +185,9 @@ def rare_pieces(lines: DataFrame) -> DataFrame:
     both = F.array(pieces(F.size("words"), WORD_CLASSES, lambda i: F.slice("words", i, F.lit(PIECE))),
                    F.when(F.size("words") < FEW_WORDS, pieces(F.length("line"), CHARACTER_CLASSES, lambda i: F.substr("line", i, F.lit(PIECE)))))
     each = parts.select("id", F.posexplode(both).alias("kind", "of")).select("id", "kind", "of.edits", F.inline("of.found"))
-    counted = each.join(each.groupBy("piece").agg(F.count("*").alias("n")), "piece")
+    # Only repeated pieces are counted, so that one on most lines need not gather them in a task.
+    repeated = saved(each.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1"))
+    counted = each.join(bounded_broadcast(repeated), "piece", "left").fillna(1, "n")
     rarest = counted.groupBy("id", "kind", "edits").agg(F.sort_array(F.collect_list(F.struct("n", "piece", "at"))).alias("sorted"))
     none = F.struct(F.array().cast("array<int>").alias("apart"), F.lit(0).alias("n"))
     enough = F.aggregate(F.slice("sorted", F.lit(1), PIECE * F.col("edits") + 1), none, take)["n"]
@@ -194,6 +197,30 @@ def rare_pieces(lines: DataFrame) -> DataFrame:
         "id", "rare.piece").agg(F.max("common").alias("common"))
 
 
+def word_bits(line: Column) -> Column:
+    """``few``, ``edits`` and ``bits``: a bitmap of the line's words, in which near duplicates of more than a few words hardly differ."""
+    def bitmap(found: Column) -> Column:
+        hashes = F.transform(found, lambda w: F.xxhash64(w))
+
+        def part(i: int) -> Column:
+            return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(F.pmod(F.shiftright(h, 6), F.lit(_BITMAPS)) == i, bits.bitwiseOR(
+                F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits))
+
+        return F.struct((F.size(found) < FEW_WORDS).alias("few"), _allowed(F.size(found), WORD_CLASSES).alias("edits"), F.struct(*[
+            part(i).alias(f"b{i}") for i in range(_BITMAPS)]).alias("bits"))
+
+    return bind(line_words(line), bitmap)
+
+
+def may_be_near(a: Column, b: Column) -> Column:
+    """Whether :func:`word_bits` allow two lines to be near duplicates: an edit takes away one word at most."""
+    def lacking(x: Column, y: Column) -> Column:
+        return sum((F.bit_count(x["bits"][f"b{i}"].bitwiseAND(F.bitwise_not(y["bits"][f"b{i}"]))) for i in range(_BITMAPS)), F.lit(0))
+
+    edits = F.least(a["edits"], b["edits"])
+    return (a["few"] & b["few"]) | ((lacking(a, b) <= edits) & (lacking(b, a) <= edits))
+
+
 def line_links(lines: DataFrame) -> DataFrame:
     """``a``, ``b``: hashes of lines that are near duplicates, enough of them to connect each class."""
     lines = lines.select(F.xxhash64("line").alias("id"), "line")
@@ -225,9 +252,11 @@ def line_links(lines: DataFrame) -> DataFrame:
     hubs = rare.groupBy("piece").agg(F.max_by("id", F.struct("common", "id")).alias("hub"))
     links = saved(links.union(close(rare.join(hubs, "piece").where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))))
     found = saved(classes(rare.select("piece", "id"), links))
-    left = saved(found.join(bounded_broadcast(saved(apart(found, "piece"))), "piece", "left_semi"))
+    left = found.join(bounded_broadcast(saved(apart(found, "piece"))), "piece", "left_semi")
+    left = saved(left.join(texts.select("id", word_bits(F.col("line")).alias("has")), "id"))
     a, b = left.alias("a"), left.alias("b")
-    return links.union(close(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.class") < F.col("b.class")))
+    return links.union(close(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.class") < F.col("b.class"))
+                                    & may_be_near(F.col("a.has"), F.col("b.has")))
                              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))))
 
 
