@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import components
 from strata.llm.text import HAS_WORD, SPACES, bind, saved, words
 from strata.operators.joins import bounded_broadcast
+from strata.session import shuffle_partitions
 
 #: From how many words on one edit is allowed, two, and so on; a word is inserted, deleted or replaced.
 WORD_CLASSES = (16, 32, 64, 128, 256, 512)
@@ -233,8 +234,10 @@ def line_links(lines: DataFrame) -> DataFrame:
 
     def close(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return saved(pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-                     .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+        # Comparing takes long for few bytes, so the pairs are spread by number, not by size.
+        return saved(pairs.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+                     .repartition(shuffle_partitions(lines.sparkSession), "a")
+                     .join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
                      .where(nearly_equal(F.col("line_a"), F.col("line_b"))).select("a", "b"))
 
     def classes(of: DataFrame, links: DataFrame) -> DataFrame:
