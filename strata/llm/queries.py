@@ -61,9 +61,11 @@ def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                         secret_scan.joined(F.col("spans")).alias("spans"))
 
 
-def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with personal data replaced; the key comes from the session, or is fixed for trial runs."""
-    key = spark.conf.get("strata.surrogate.key", "trial")
+def documents_without_personal_data(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced; the secret key is an argument or the setting ``strata.surrogate.key``."""
+    key = key or spark.conf.get("strata.surrogate.key", None)
+    if not key:
+        raise ValueError("set strata.surrogate.key: with a known key anyone can recompute the replacements")
     return surrogates.replace_personal_data(table(spark, source_dir, "documents"), key)
 
 
