@@ -290,11 +290,13 @@ def report_customer_segments(fact: DataFrame, customers: DataFrame, as_of) -> Da
     segments = customers.select("customer_key", "country", "gender",
                                 age_band("birthday", as_of).alias("age_band"))
     seg = bounded_broadcast(segments.withColumnRenamed("customer_key", "c_key"))
-    bought = (fact.join(seg, fact["customer_key"] == seg["c_key"], "inner")
+    # Distinct counts multiply their input, so they get orders instead of lines.
+    orders = fact.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("sales_amount"))
+    bought = (orders.join(seg, orders["customer_key"] == seg["c_key"], "inner")
               .groupBy("country", "gender", "age_band")
               .agg(F.count_distinct("customer_key").alias("buyers"),
                    F.count_distinct("order_number").alias("orders"),
-                   F.sum("sales_amount").alias("sales")))
+                   F.sum("sales_amount").cast(orders.schema["sales_amount"].dataType).alias("sales")))
     sizes = segments.groupBy("country", "gender", "age_band").agg(F.count(F.lit(1)).alias("customers"))
     keys = ["country", "gender", "age_band"]
     b = bought.select(*[F.col(k).alias(f"b_{k}") for k in keys], "buyers", "orders", "sales")
