@@ -2,15 +2,16 @@
 
 Each rule calls a text good (1), bad (-1) or abstains (0).  No labels are needed:
 expectation-maximisation over how often each combination of votes occurs
-estimates how good and bad texts make every rule vote (Dawid and Skene, 1979), and a
-text is judged by the probability that it is good given all its votes, not by
-whether it passes every rule.
+estimates how good texts and each kind of junk make every rule vote (Dawid and Skene,
+1979), and a text is judged by the probability that it is good given all its
+votes, not by whether it passes every rule.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,36 +43,45 @@ def rules() -> dict[str, Column]:
     }
 
 
-def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 100, passed: float = 0.9,
-              least_accuracy: float = 0.8) -> tuple[float, list[dict[int, float]]]:
-    """The log-odds that a text is good, and for each rule what each of its votes adds to them.
+def fit_votes(counts: Mapping[tuple[int, ...], int], rounds: int = 100, sure: float = 0.9) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithms of how common good texts and each kind of junk are, and of how often they get each vote.
+
+    The first class are the good texts, and for each rule there is a kind of junk that it may
+    know alone, so rules that find different junk don't discredit each other.  The second
+    result has a number for each class, rule and vote (bad, abstained, good).
 
     ``counts`` says how often each combination of votes occurred: at most three to
-    the power of the number of rules.  The estimation starts from filtering by all
-    rules (a text without bad votes is good with probability ``passed``, any other
-    bad) and corrects it by how the rules agree.  A rule is taken to be right in at
-    least ``least_accuracy`` of its votes, and abstaining says nothing: texts are
-    mostly bad in one way only, so rules that find different junk must not discredit
-    each other.  One text of each kind is added, so that all odds are finite.
+    the power of the number of rules.  The estimation starts from the guess that a
+    text is bad if at least two rules say so.  What tells a rule that knows junk of its own from one
+    that errs is how it votes on junk of other kinds: it errs on good texts no more often than there.
+    One text of each class is added, so that all logarithms are finite.
     """
-    good = {v: 1 - passed if min(v) < 0 else passed for v in counts}
-    prior, adds = 0.0, []
+    votes, n = np.array(list(counts)), np.array(list(counts.values()), float)[:, None]
+    cast = np.stack([votes == vote for vote in (-1, 0, 1)], axis=2).astype(float)
+    bad = cast[:, :, 0]
+    rejections = bad.sum(axis=1, keepdims=True)
+    good = np.where(rejections > 1, 1 - sure, sure)
+    kinds = np.where(rejections > 0, bad / np.maximum(rejections, 1), 1 / bad.shape[1])
+    belongs = np.hstack([good, (1 - good) * kinds])
     for _ in range(rounds):
-        n_good = sum(n * good[v] for v, n in counts.items()) + 1
-        n_bad = sum(n * (1 - good[v]) for v, n in counts.items()) + 1
-        prior, adds = math.log(n_good / n_bad), []
-        for r in range(len(next(iter(counts), ()))):
-            add = {0: 0.0}
-            for vote in (-1, 1):
-                n = sum(n for v, n in counts.items() if v[r] == vote)
-                right = sum(n * (good[v] if vote > 0 else 1 - good[v]) for v, n in counts.items() if v[r] == vote)
-                right = max(right, least_accuracy * n) + 0.5
-                add[vote] = vote * math.log(right / (n + 1 - right)) - prior
-            adds.append(add)
-        for v in counts:
-            odds = prior + sum(add[vote] for add, vote in zip(adds, v))
-            good[v] = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
-    return prior, adds
+        texts = belongs * n
+        size = texts.sum(axis=0) + 1
+        rates = (np.einsum("pk,prv->krv", texts, cast) + 1 / 3) / size[:, None, None]
+        other_junk = texts[:, 1:].sum(axis=1, keepdims=True) - texts[:, 1:]
+        errors = np.minimum(rates[0, :, 0], ((other_junk * bad).sum(axis=0) + 1 / 3) / (other_junk.sum(axis=0) + 1))
+        rates[0, :, 1:] *= ((1 - errors) / (1 - rates[0, :, 0]))[:, None]
+        rates[0, :, 0] = errors
+        common, rates = np.log(size / size.sum()), np.log(rates)
+        likely = np.exp(common + np.einsum("prv,krv->pk", cast, rates))
+        belongs = likely / likely.sum(axis=1, keepdims=True)
+    return common, rates
+
+
+def probability_good(votes: Column, common: np.ndarray, rates: np.ndarray) -> Column:
+    """How probable it is that a text with these votes is good, by what :func:`fit_votes` found."""
+    likely = [F.exp(sum((F.when(votes[r] == -1, float(bad)).when(votes[r] == 1, float(good)).otherwise(float(abstained))
+                         for r, (bad, abstained, good) in enumerate(by_rule)), F.lit(float(share)))) for share, by_rule in zip(common, rates)]
+    return likely[0] / sum(likely[1:], likely[0])
 
 
 def judge(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -82,12 +92,7 @@ def judge(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     found = rules()
     measures = saved(text_measures(documents).withColumn("votes", F.array(*[c.cast("int") for c in found.values()])))
-    counts = {tuple(votes): n for votes, n in measures.groupBy("votes").count().collect()}
-    prior, adds = fit_votes(counts)
-    odds = F.lit(prior)
-    for r, add in enumerate(adds):
-        vote = F.col("votes")[r]
-        odds = odds + F.when(vote == 1, add[1]).when(vote == -1, add[-1]).otherwise(add[0])
+    counts = {(0,) * len(found): 0} | {tuple(votes): n for votes, n in measures.groupBy("votes").count().collect()}
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (measures.withColumn("probability", 1 / (1 + F.exp(-odds))).withColumn("base_failed", failed)
+    return (measures.withColumn("probability", probability_good(F.col("votes"), *fit_votes(counts))).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= threshold)))
