@@ -36,7 +36,7 @@ def bin_load(fewest_shingles: int, miss: float = 1e-4) -> float:
     return load
 
 
-def sketch(texts: DataFrame, load: float) -> DataFrame:
+def sketch(texts: DataFrame, load: float | Column) -> DataFrame:
     """Replace the array ``hashes`` by ``hash``, a row for the smallest hash of each bin."""
     n = F.greatest(F.size("hashes"), F.lit(1))
     # 2 ** bits bins: shifting a hash by the other bits gives its bin.

@@ -1,5 +1,6 @@
 """Near duplicates, repeated lines, contained texts and graph components against brute force on small rows."""
 
+import math
 import random
 import re
 
@@ -176,12 +177,40 @@ def test_contained_texts(documents, spark):
     assert decontamination.leaked_items(documents(*rows), benchmark.where("false")).count() == 0
 
 
+def plain_shingles(text):
+    found = re.sub(r"[\W_]+", " ", text.lower()).split()
+    return {tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
+
+
 def test_licence_notices(documents, spark):
     rng = random.Random(4)
-    rows = [(i, prose(rng, 700 * i) + "\n" + text + "\n" + prose(rng, 300)) for i, (_, text) in enumerate(licences.TEMPLATES)] + ODD
-    found = {(r.doc_id, r.template) for r in licences.find_licences(documents(*rows), licences.templates(spark)).collect()}
-    # The long Apache notice begins with most of the short one.
-    assert found >= {(i, i) for i in range(len(rows) - len(ODD))} and all(a == b or (a, b) == (5, 1) for a, b in found)
+    texts = [text for _, text in licences.TEMPLATES]
+    rows = [(i, prose(rng, 300 * i) + "\n" + text + "\n" + prose(rng, 300)) for i, text in enumerate(texts)]
+    # Full texts without their first or last fifteen words, or without half of them.
+    for i in range(len(texts) - len(licences.FULL_TEXTS), len(texts)):
+        parts = texts[i].split()
+        rows += [(1000 + i, " ".join(parts[15:])), (2000 + i, prose(rng, 90) + " " + " ".join(parts[:-15])), (3000 + i, " ".join(parts[len(parts) // 2:]))]
+    found = {(r.doc_id, r.template): r.containment for r in licences.find_licences(documents(*rows, *ODD), licences.templates(spark)).collect()}
+    known, expected = [plain_shingles(t) for t in texts], {}
+    for doc_id, text in rows:
+        here = plain_shingles(text)
+        expected |= {(doc_id, t): len(s & here) / len(s) for t, s in enumerate(known) if len(s & here) >= 0.8 * len(s)}
+    assert found == pytest.approx(expected)
+    assert all((i, i) in found for i in range(len(texts))) and all((1000 + i, i) in found for i in range(len(texts) - len(licences.FULL_TEXTS), len(texts)))
+    nothing = licences.templates(spark).where("false")
+    assert licences.find_licences(documents(*rows[:3]), nothing).count() == licences.find_licences(documents(*ODD).where("false"), licences.templates(spark)).count() == 0
+
+
+def test_sketches_of_long_templates_stay_thin(documents, spark):
+    # Numbers stand for the shingles of one long text.
+    hashed = spark.range(1).select(F.lit(1).alias("doc_id"), F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: F.xxhash64(i)).alias("hashes"))
+    classes = [licences.SizeClass(0, 1, 7), licences.SizeClass(1, 8, 60), licences.SizeClass(2, 64, 300)]
+    kept = {r.size_class: r.n for r in licences.window_sketches(hashed, classes).groupBy("size_class").agg(F.count("*").alias("n")).collect()}
+    for c in classes:
+        # There are a power of two bins, so they hold between half the load and all of it; every shingle lies in two windows.
+        least, most = ((1 - math.exp(-load)) / load for load in (c.load, c.load / 2))
+        assert 0.95 * least <= kept[c.size_class] / 80_000 <= 1.05 * most
+    assert kept[2] < kept[0] / 2
 
 
 def test_licence_notices_in_comments(documents, spark):
