@@ -155,9 +155,18 @@ def run_checks(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def quality_report(w: Warehouse) -> DataFrame:
-    """One row per check: ``check_name, offending_rows, passed``, computed in one Spark job."""
+    """One row per check: ``check_name, offending_rows, passed``, computed in one Spark job.
+
+    Checks that look at each row by itself are counted together, in one pass over their table.
+    """
+    by_table = quality.offending_rows_by_table()
+    counted = {name for checks in by_table.values() for name in checks}
     counts = [df.select(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("offending_rows"))
-              for name, df in run_checks(w).items()]
+              for name, df in run_checks(w).items() if name not in counted]
+    for table, checks in by_table.items():
+        found = getattr(w, table).agg(*[count.alias(name) for name, count in checks.items()])
+        counts.append(found.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.col(name).alias("offending_rows")) for name in checks]))))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -38,11 +38,15 @@ def repeated_keys(df: DataFrame, key: str | Column, count_name: str, include_nul
 
 def leading_spaces(df: DataFrame, columns: Sequence[str], trailing: bool = False) -> DataFrame:
     """Rows where any of ``columns`` starts with a space (trailing spaces fire only with ``trailing``)."""
+    return df.where(any_leading_space(columns, trailing))
+
+
+def any_leading_space(columns: Sequence[str], trailing: bool = False) -> Column:
     cond = None
     for c in columns:
         hit = F.coalesce(has_leading_space(c, trailing), F.lit(False))
         cond = hit if cond is None else cond | hit
-    return df.where(cond)
+    return cond
 
 
 def profile_values(df: DataFrame, column: str, sort: bool = False) -> DataFrame:
@@ -75,7 +79,11 @@ def check_product_name_spaces(products: DataFrame) -> DataFrame:
 
 
 def check_product_cost(products: DataFrame) -> DataFrame:
-    return products.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select("prd_cost")
+    return products.where(_bad_cost()).select("prd_cost")
+
+
+def _bad_cost() -> Column:
+    return (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()
 
 
 def profile_product_line(products: DataFrame) -> DataFrame:
@@ -83,7 +91,11 @@ def profile_product_line(products: DataFrame) -> DataFrame:
 
 
 def check_product_date_order(products: DataFrame) -> DataFrame:
-    return products.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return products.where(_ends_before_start())
+
+
+def _ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
 
 
 def check_raw_due_date(raw_sales: DataFrame, bounds: tuple[int, int] = C.DUE_DATE_RANGE) -> DataFrame:
@@ -94,16 +106,26 @@ def check_raw_due_date(raw_sales: DataFrame, bounds: tuple[int, int] = C.DUE_DAT
 
 
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
+    return sales.where(_ordered_too_late())
+
+
+def _ordered_too_late() -> Column:
     o = F.col("sls_order_dt")
-    return sales.where((o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt")))
+    return (o > F.col("sls_ship_dt")) | (o > F.col("sls_due_dt"))
 
 
 def check_sales_consistency(sales: DataFrame) -> DataFrame:
     """Distinct (sales, quantity, price) triples that disagree or hold missing or non-positive values."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = ((s != q * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0))
-    return (sales.where(bad).select("sls_sales", "sls_quantity", "sls_price").distinct()
-            .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first()))
+    return (sales.where(_inconsistent_amounts()).select(*_AMOUNTS).distinct()
+            .orderBy(*[F.col(c).asc_nulls_first() for c in _AMOUNTS]))
+
+
+_AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
+
+
+def _inconsistent_amounts() -> Column:
+    s, q, p = map(F.col, _AMOUNTS)
+    return (s != q * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
 
 
 def check_birthdate_range(demographics: DataFrame, as_of: _dt.datetime,
@@ -135,6 +157,22 @@ def check_product_category_orphans(products: DataFrame, categories: DataFrame) -
     return current.join(ids, current["__k"] == ids["cat_key"], "left_anti").select("prd_id", "cat_id", "prd_key")
 
 
+def offending_rows_by_table() -> dict[str, dict[str, Column]]:
+    """Per cleaned table, the checks that look at each row by itself, as aggregates that count their result rows in one pass."""
+    return {
+        "silver_customers": {"check_customer_key_spaces": F.count_if(any_leading_space(["cst_key"]))},
+        "silver_products": {
+            "check_product_name_spaces": F.count_if(any_leading_space(["prd_nm"])),
+            "check_product_cost": F.count_if(_bad_cost()),
+            "check_product_date_order": F.count_if(_ends_before_start()),
+        },
+        "silver_sales": {
+            "check_sales_date_order": F.count_if(_ordered_too_late()),
+            "check_sales_consistency": F.count_distinct(F.when(_inconsistent_amounts(), F.struct(*_AMOUNTS))),
+        },
+    }
+
+
 # Checks on the star schema -----------------------------------------------------
 
 def check_customer_key_unique(customers: DataFrame) -> DataFrame:

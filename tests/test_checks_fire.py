@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import data_dir
-from strata.plans import quality
+from helpers import AS_OF, data_dir
+from strata.plans import pipeline, quality
 from strata.plans.warehouse import Warehouse
 from strata.sources.tables import read_raw
 
@@ -69,3 +69,30 @@ def test_product_changing_category_doubles_its_sales(spark):
     assert quality.check_fact_orphans(w.fact_sales, w.dim_customers, w.dim_products).count() == 2
     assert quality.check_product_category_orphans(w.silver_products, w.silver_categories).select(
         F.col("cat_id")).collect()[0][0] == "BB_02"
+
+
+def test_quality_report_counts_what_the_checks_find(spark):
+    w = Warehouse(spark, data_dir("sf0.001"), AS_OF)
+
+    def with_planted(table, rows, **values):
+        """The table with copies of its first rows in which some columns are spoilt on purpose."""
+        spoilt = table.limit(rows)
+        for name, value in values.items():
+            spoilt = spoilt.withColumn(name, F.lit(value).cast(table.schema[name].dataType))
+        return table.unionByName(spoilt)
+
+    before = {name: df.count() for name, df in pipeline.run_checks(w).items()}
+    w.adopt({
+        "silver_customers": with_planted(w.silver_customers, 2, cst_key=" made up"),
+        "silver_products": with_planted(w.silver_products, 3, prd_nm=" made up", prd_cost=None,
+                                        prd_start_dt=dt.date(2021, 1, 2), prd_end_dt=dt.date(2021, 1, 1)),
+        # The same wrong amounts twice are one finding.
+        "silver_sales": with_planted(w.silver_sales, 2, sls_order_dt=dt.date(2024, 2, 1), sls_due_dt=dt.date(2024, 1, 1),
+                                     sls_sales=None, sls_quantity=70707, sls_price=None),
+    })
+    report = {r["check_name"]: (r["offending_rows"], r["passed"]) for r in pipeline.quality_report(w).collect()}
+    found = {name: df.count() for name, df in pipeline.run_checks(w).items()}
+    assert report == {name: (n, n == 0) for name, n in found.items()} and set(report) == set(pipeline.CHECKS)
+    planted = {"check_customer_key_spaces": 2, "check_product_name_spaces": 3, "check_product_cost": 3, "check_product_date_order": 3,
+               "check_sales_date_order": 2, "check_sales_consistency": 1}
+    assert {name: found[name] - before[name] for name in planted} == planted
