@@ -148,6 +148,21 @@ def test_longer_lines_may_differ_in_more_words(documents):
     assert found == repeats(rows) and len(found) > 60 and not {r[0] for r in found} & {len(rows) - 2, len(rows) - 1}
 
 
+def test_near_lines_share_one_of_few_keys(spark):
+    rng, rows = random.Random(17), []
+    for n in (16, 33, 64, 130, 258, 513, 700):
+        line = prose(rng, n).split()
+        for _ in range(10):
+            copy = list(line)
+            for _ in range(allowed(n - 3, line_dedup.WORD_CLASSES)):
+                copy[rng.randrange(len(copy))] = f"new{rng.randrange(10 ** 6)}"
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    keys = {r.id: set(r.found) for r in line_dedup.line_keys(spark.createDataFrame(rows, "id long, line string")).groupBy("id").agg(
+        F.collect_list("key").alias("found")).collect()}
+    assert all(keys[i] & keys[i + 1] for i in range(0, len(rows), 2))
+    assert max(map(len, keys.values())) <= 2 * (2 * len(line_dedup.WORD_CLASSES) + 1)
+
+
 def test_short_lines_and_lines_without_spaces_repeat(documents):
     signs = "".join(chr(0x4E00 + 37 * i) for i in range(60))
     rows = [(1, "All rights reserved.\n" + signs), (2, "All rights reserved.\n" + signs[:30] + "一" + signs[31:]), (3, "All rights deserved.\n\n \n")]
