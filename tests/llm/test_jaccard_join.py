@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from text_tables import documents
@@ -49,6 +50,13 @@ def test_rows_without_id_and_repeated_rows(documents):
     assert jaccard_join.near_duplicates(documents(*rows).where("false")).count() == 0
 
 
+def test_sets_of_long_texts_are_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BATCH_SHINGLES", 500)
+    texts = pd.DataFrame({"doc_id": range(40), "text": [" ".join(f"w{i}-{k}" for k in range(102)) for i in range(39)] + [None]})
+    found = list(jaccard_join.set_batches([texts, texts[:0]], 3))
+    assert [len(part) for part in found] == [5] * 8 and sum((part["doc_id"].tolist() for part in found), []) == list(range(40))
+
+
 def test_similar_sets_share_a_part():
     rng = random.Random(6)
     for n in [1, 9, 10, 11, 19, 20, 37, 38, 39, 100, 333, 2000]:
