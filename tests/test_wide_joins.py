@@ -32,7 +32,10 @@ def test_attributes_come_with_the_keys(spark):
 def test_orphans_have_no_key_or_a_lost_one(spark):
     sales, products, customers = star(spark)
     fact = gold.fact_sales(sales, products, customers)
-    found = quality.check_fact_orphans(fact, customers, products).collect()
+    checked = quality.check_fact_orphans(fact, customers, products)
+    # Rows are judged by their own keys before they are joined with whole dimensions.
+    assert "isnull(customer_key#" in checked._jdf.queryExecution().optimizedPlan().toString()
+    found = checked.collect()
     assert sorted((r.order_number, r.dim_customer_key, r.dim_product_key) for r in found if r.order_number == "SO2") == [("SO2", 1, None)]
     assert len(found) == 3
     lost = quality.check_fact_orphans(fact, customers, products.where("product_key = 1")).collect()
