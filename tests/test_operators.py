@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_record
+from strata.operators.joins import possible_matches
 from strata.operators.sequence import dense_sequence, next_in_order
 from strata.operators.sketches import approx_distinct, frequent_values
 
@@ -102,3 +103,12 @@ def test_left_join_hot_right_equals_left_join(spark):
     expected = left.join(right, fold(left["k"]) == fold(right["rk"]), "left").collect()
     norm = lambda rows: sorted((r["id"], r["k"] or "", r["rk"] or "", -1 if r["v"] is None else r["v"]) for r in rows)
     assert norm(got) == norm(expected)
+
+
+def test_possible_matches_keep_all_matches_and_few_others(spark, tmp_path):
+    spark.range(0, 40_000, 20).selectExpr("id AS k").union(spark.sql("SELECT cast(NULL AS bigint)")).write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    rows = spark.range(40_000).selectExpr("nullif(id, 7) AS k", "id AS v")
+    assert possible_matches(rows, "k", keys).count() == 2_000
+    found = possible_matches(rows, "k", keys, row_limit=100)
+    assert found.columns == ["k", "v"] and found.where("k % 20 = 0").count() == 2_000 and found.count() < 2_000 + 0.1 * 38_000
