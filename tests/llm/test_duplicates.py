@@ -92,6 +92,27 @@ def test_edit_automaton(spark, most):
     assert [(r.a, r.b) for r in found if r.close != (edits(r.a, r.b) <= most)] == []
 
 
+@pytest.mark.parametrize("most", [1, 3])
+def test_words_between_common_ends(spark, most):
+    rng, rows = random.Random(most), [(["a", "b"], ["a", "b"]), (["a", "a"], ["a", "a", "a"]), (["a"], [])]
+    for _ in range(300):
+        a = [rng.choice("abc") for _ in range(rng.randint(0, 12))]
+        b = list(a)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randint(0, len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice([[], ["a"], ["d"]])
+        rows += [(a, b)] if abs(len(a) - len(b)) <= most else []
+    found = spark.createDataFrame(rows, "a array<string>, b array<string>").select(
+        "a", "b", line_dedup.within_words(F.col("a"), F.col("b"), most).alias("close")).collect()
+    assert [(r.a, r.b) for r in found if r.close != (edits(r.a, r.b) <= most)] == []
+
+
+def test_words_of_a_line_with_any_spaces(spark):
+    lines = ["", "  two  words ", "a\tb \x0b c\r", "no\u00a0break stays", "x" * 23 + " y", "\t" + "x" * 23]
+    found = spark.createDataFrame([(l,) for l in lines], "line string").select("line", line_dedup.line_words(F.col("line")).alias("words")).collect()
+    assert {r.line: r.words for r in found} == {l: line_words(l) for l in lines}
+
+
 def line_words(line):
     return [w for run in WORD.findall(line) for w in (*run[:-20], run[-20:])]
 
