@@ -152,6 +152,15 @@ def test_repeated_lines(documents):
     assert 3 not in left and 4 not in left and left[1] == "\nshort line" and left[0] == texts[0] and left[90] is None
 
 
+def test_repeated_lines_without_broadcasts(documents, monkeypatch):
+    rng = random.Random(4)
+    base = [prose(rng, n) for n in (12, 14, 20, 40)]
+    rows = [(i, "\n".join([*base[i % 3:], prose(rng, 15), base[i % 4] + f" {i}"])) for i in range(8)] + ODD
+    for step in (line_dedup.bounded_broadcast, line_dedup.possible_matches):
+        monkeypatch.setattr(step, "__defaults__", (2,))
+    assert {tuple(r) for r in line_dedup.repeated_lines(documents(*rows)).collect()} == repeats(rows)
+
+
 def test_longer_lines_may_differ_in_more_words(documents):
     rng, rows = random.Random(12), []
     for n in (15, 16, 17, 31, 32, 33, 34, 63, 65, 66, 130, 131, 300):
