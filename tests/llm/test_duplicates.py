@@ -113,6 +113,16 @@ def test_words_of_a_line_with_any_spaces(spark):
     assert {r.line: r.words for r in found} == {l: line_words(l) for l in lines}
 
 
+def test_word_hashes_are_those_of_the_words(spark):
+    lines = ["", " two  words", "a\tb \x0b c\r", "x" * 20 + " y", "x" * 21 + " y", "\t" + "x" * 45, "word " * 40]
+    hashed = line_dedup.with_word_hashes(spark.createDataFrame(list(enumerate(lines)), "id long, line string")).collect()
+    expected = spark.createDataFrame([(i, line_words(l)) for i, l in enumerate(lines)], "id long, words array<string>").select(
+        "id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).collect()
+    assert {r.id: r.hashes for r in hashed} == {r.id: r.hashes for r in expected}
+    # Only lines of few words are needed as text later.
+    assert [r.id for r in hashed if r.line is None] == [5, 6]
+
+
 def line_words(line):
     return [w for run in WORD.findall(line) for w in (*run[:-20], run[-20:])]
 
