@@ -40,3 +40,23 @@ def test_orphans_have_no_key_or_a_lost_one(spark):
     assert len(found) == 3
     lost = quality.check_fact_orphans(fact, customers, products.where("product_key = 1")).collect()
     assert sorted((r.order_number, r.product_key, r.dim_product_key) for r in lost) == [("SO0", 2, None), ("SO1", 1, 1), ("SO1", 2, None), ("SO2", None, None)]
+
+
+def test_orphan_check_reads_the_fact_once_if_dimensions_are_small(spark, monkeypatch):
+    sales, products, customers = star(spark)
+    # Made-up damage: a customer stored twice, a dimension row without a key, and a lost product.
+    customers = customers.union(customers).union(customers.selectExpr("cast(null as bigint)", *customers.columns[1:]))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    stored = gold.fact_sales(sales, products, customers)
+    fact, rows = stored.mapInPandas(counted, stored.schema), stored.count()
+    found = sorted(map(str, quality.check_fact_orphans(fact, customers, products.where("product_key = 1")).collect()))
+    assert read.value == rows and found
+    # Dimensions too large to broadcast give the same rows.
+    monkeypatch.setattr(quality, "fits_broadcast", lambda dimension: False)
+    assert sorted(map(str, quality.check_fact_orphans(fact, customers, products.where("product_key = 1")).collect())) == found
