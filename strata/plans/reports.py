products_bought_together: gather each order's products once instead of joining lines

Symptom: The report shuffled about four times what it reads: distinct lines, distinct orders, both sides of a join of lines with themselves, and the pairs.
Evidence: For 7.5 million lines (0.11 GB) it shuffled 447 MB written and 563 MB read.
Fix: One aggregation collects the distinct products of each order; orders are counted and pairs made from that without another shuffle. Orders of over 1000 products are paired in parts by several tasks. Orders per product are counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1923 -> 1204 s, shuffle 6.77 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.41 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 10862 -> 6038 s, shuffle 60.31 -> 41.44 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 8.45 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1686 -> 979 s, shuffle 6.08 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.31 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -18,7 +18,7 @@ from strata.operators.joins import bounded_broadcast
 from strata.operators.sequence import rank_in_group
 from strata.operators.sketches import approx_distinct, approx_quantiles, frequent_values
 from strata.plans.gold import fact_rows_per_line
-from strata.session import reliable_checkpoint
+from strata.session import reliable_checkpoint, shuffle_partitions
 
 
 def _month(c: str):
@@ -319,22 +319,35 @@ def report_repeat_purchase_rate(fact: DataFrame) -> DataFrame:
                     (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share")))
 
 
+# Products of one order that a task pairs with all others of it at a time.
+BASKET_PART = 1000
+
+
 def products_bought_together(sales: DataFrame) -> DataFrame:
     """Pairs of products found in one order: orders with both and with each, and ``lift``,
     how much more often they meet than if customers chose at random.
 
     Every pair within an order is part of the result, and pairs are counted before
-    they are shuffled.  Orders with very many products are split by adaptive execution.
+    they are shuffled.  Lines are brought together by order once; an order with very
+    many products is then paired in parts by several tasks.
     """
-    items = reliable_checkpoint(
+    baskets = reliable_checkpoint(
         sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-        .select("sls_ord_num", fold("sls_prd_key").alias("product")).distinct())
-    all_orders = items.select("sls_ord_num").distinct().count()
-    a, b = (items.select("sls_ord_num", F.col("product").alias(f"product_{side}")) for side in "ab")
-    pairs = (a.join(b, "sls_ord_num").where(F.col("product_a") < F.col("product_b"))
+        .groupBy("sls_ord_num").agg(F.collect_set(fold("sls_prd_key")).alias("products")))
+    all_orders = baskets.count()
+    large = F.size("products") > BASKET_PART
+    parts = (baskets.where(large)
+             .select("*", F.explode(F.sequence(F.lit(1), F.size("products"), F.lit(BASKET_PART))).alias("first"))
+             .repartition(shuffle_partitions(sales.sparkSession), "sls_ord_num", "first")
+             .select("products", F.slice("products", F.col("first"), BASKET_PART).alias("part")))
+    pairs = (baskets.where(~large).select("products", F.col("products").alias("part")).union(parts)
+             .select("products", F.explode("part").alias("product_a"))
+             .select("product_a", F.explode("products").alias("product_b")).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sold = reliable_checkpoint(baskets.select(F.explode("products").alias("product"))
+                               .groupBy("product").agg(F.count(F.lit(1)).alias("orders")))
     for side in "ab":
-        orders = items.groupBy(F.col("product").alias(f"product_{side}")).agg(F.count(F.lit(1)).alias(f"orders_{side}"))
+        orders = sold.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
         pairs = pairs.join(bounded_broadcast(orders), f"product_{side}")
     lift = F.col("orders_together") * F.lit(float(all_orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
